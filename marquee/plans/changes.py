@@ -266,7 +266,10 @@ SELECT id, title, description, updated_at,
     CAST(row_number() OVER (ORDER BY updated_at, id) AS INTEGER) AS page_rank
 FROM pg"""
 
-CURSORS_CTE = f"""cursors AS (
+def cursors_cte(page_size: int | None) -> str:
+    """Cursors, pending rows, pages and the films they reach, for one page size."""
+    limit = "" if page_size is None else f"WHERE rnk <= {page_size}"
+    return f"""cursors AS (
     SELECT e.entity,
         CASE WHEN s.entity IS NULL THEN {_ts(START_FROM)} ELSE s.cursor_at END AS cursor_at,
         s.cursor_id
@@ -289,7 +292,7 @@ pending AS (
 ranked AS (
     SELECT *, row_number() OVER (PARTITION BY entity ORDER BY updated_at, id) AS rnk FROM pending
 ),
-pages AS (SELECT * FROM ranked WHERE rnk <= {PAGE_SIZE}),
+pages AS (SELECT * FROM ranked {limit}),
 last_rows AS (
     SELECT entity, max_by(updated_at, rnk) AS cursor_at, max_by(id, rnk) AS cursor_id
     FROM pages GROUP BY entity
@@ -307,6 +310,9 @@ reached AS (
     JOIN pages p ON p.entity = 'genre' AND p.id = fg.genre_id
 )"""
 
+
+CURSORS_CTE = cursors_cte(PAGE_SIZE)
+
 HIGH_WATER_MARK_SQL = f"WITH {CURSORS_CTE} SELECT entity, cursor_at, cursor_id FROM last_rows"
 
 CURSOR_ADVANCE_SQL = f"""WITH {CURSORS_CTE}

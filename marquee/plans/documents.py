@@ -179,8 +179,7 @@ SELECT id, actors, writers, directors FROM film_wide"""
 GENRES_PER_FILM_SQL = "WITH " + FILM_LISTS_CTE + """
 SELECT id, genres FROM film_wide"""
 
-PERSON_LISTS_CTE = CREDITS_CTE + """,
-person_lists AS (
+PERSON_BODY = """person_lists AS (
     SELECT person_id,
         list_sort(list(title)) AS roles
     FROM movies_person_roles pr JOIN movies_role r ON r.id = pr.role_id
@@ -204,6 +203,8 @@ person_wide AS (
     LEFT JOIN person_credits c ON c.person_id = p.id
 )"""
 
+PERSON_LISTS_CTE = CREDITS_CTE + ",\n" + PERSON_BODY
+
 PERSON_WIDE_SQL = "WITH " + PERSON_LISTS_CTE + """
 SELECT id, full_name, birth_day, updated_at, roles, films_as_actor, films_as_writer,
     films_as_director
@@ -257,3 +258,28 @@ SELECT id, title, description, type, rating, genres, actors, writers, directors,
     genres_names, actors_names, writers_names, directors_names
 FROM film_documents
 WHERE id IN (SELECT id FROM change_feed WHERE entity = 'filmwork')"""
+
+DOCS_CTE = FILM_LISTS_CTE + ",\n" + PERSON_BODY + """,
+person_documents AS (
+    SELECT id, full_name, roles,
+        list_sort(list_distinct(list_concat(films_as_actor, films_as_writer, films_as_director))) AS film_ids,
+        strftime(birth_day, '%Y-%m-%d') AS birth_day
+    FROM person_wide
+),
+routed AS (
+    SELECT 'filmwork' AS index_name, id, to_json({'id': id, 'title': title, 'description': description,
+        'type': type, 'rating': rating, 'genres': genres, 'actors': actors, 'writers': writers,
+        'directors': directors, 'genres_names': genres_names, 'actors_names': actors_names,
+        'writers_names': writers_names, 'directors_names': directors_names}) AS document
+    FROM film_documents
+    UNION ALL
+    SELECT 'person', id, to_json({'id': id, 'full_name': full_name, 'roles': roles, 'film_ids': film_ids,
+        'birth_day': birth_day}) FROM person_documents
+    UNION ALL
+    SELECT 'genre', id, to_json({'id': id, 'name': title, 'description': description}) FROM movies_genre
+)"""
+
+ROUTE_DOCUMENTS_SQL = "WITH " + DOCS_CTE + "\nSELECT index_name, id, document FROM routed"
+
+DOCUMENT_JSON_SQL = "WITH " + DOCS_CTE + """
+SELECT id, document AS json FROM routed WHERE index_name = 'filmwork'"""

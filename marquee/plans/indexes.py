@@ -16,6 +16,8 @@ from marquee.operators import bulk as B
 from marquee.operators import changes as C
 from marquee.operators import sync as S
 from marquee.operators.indexing import IndexStore, full_build, index_drift, routed_documents
+from marquee.plans.changes import cursors_cte
+from marquee.plans.documents import DOCS_CTE
 from marquee.schemas import CATALOG_SCHEMAS
 from marquee.session import job_folder
 from marquee.sources.catalog import TABLE_FIELDS, read_catalog, read_sync_state
@@ -180,3 +182,40 @@ def catalog_snapshot_extract(spark: SparkSession, catalog_dir: str, out_dir: str
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the default parameters above.
+
+def _sync_sql(page_size: int | None) -> str:
+    return "WITH " + DOCS_CTE + ",\n" + cursors_cte(page_size) + """
+SELECT r.index_name, r.id, r.document FROM routed r
+WHERE (r.index_name = 'filmwork' AND r.id IN (SELECT id FROM reached))
+   OR (r.index_name <> 'filmwork'
+       AND EXISTS (SELECT 1 FROM pages p WHERE p.entity = r.index_name AND p.id = r.id))"""
+
+
+INCREMENTAL_SYNC_CYCLE_SQL = _sync_sql(None)
+# The drained index does not depend on the page size.
+RESUMABLE_BACKFILL_SQL = _sync_sql(None)
+CONTINUOUS_SYNC_SERVICE_SQL = _sync_sql(None)
+
+LATE_ROW_RESYNC_SQL = "WITH " + DOCS_CTE + ",\n" + cursors_cte(None) + f""",
+selected AS (
+    SELECT t.entity, t.id
+    FROM (SELECT 'filmwork' AS entity, id, updated_at FROM movies_filmwork
+          UNION ALL SELECT 'person', id, updated_at FROM movies_person
+          UNION ALL SELECT 'genre', id, updated_at FROM movies_genre) t
+    JOIN cursors c ON c.entity = t.entity
+    WHERE t.updated_at > c.cursor_at - INTERVAL {LATE_LOOKBACK.days} DAY AND t.updated_at <= c.cursor_at
+),
+films AS (
+    SELECT id FROM selected WHERE entity = 'filmwork'
+    UNION SELECT c.filmwork_id FROM credits c JOIN selected s ON s.entity = 'person' AND s.id = c.person_id
+    UNION SELECT fg.filmwork_id FROM movies_filmwork_genres fg
+        JOIN selected s ON s.entity = 'genre' AND s.id = fg.genre_id
+)
+SELECT r.index_name, r.id, r.document FROM routed r
+WHERE (r.index_name = 'filmwork' AND r.id IN (SELECT id FROM films))
+   OR (r.index_name <> 'filmwork'
+       AND EXISTS (SELECT 1 FROM selected s WHERE s.entity = r.index_name AND s.id = r.id))"""

@@ -53,10 +53,23 @@ def spark_rows(df) -> tuple[list[str], list[dict]]:
     return cols, [{c: canon(row[c]) for c in cols} for row in df.collect()]
 
 
-def assert_same(df, sql: str, table_dir: str, key: list[str] | None = None) -> int:
-    """Assert the DataFrame equals the SQL result as a multiset of rows."""
+def _parse(rows: list[dict], json_cols: list[str]) -> list[dict]:
+    for row in rows:
+        for c in json_cols:
+            if row[c] is not None:
+                row[c] = canon(json.loads(row[c]))
+    return rows
+
+
+def assert_same(df, sql: str, table_dir: str, key: list[str] | None = None,
+                json_cols: list[str] | None = None) -> int:
+    """Assert the DataFrame equals the SQL result as a multiset of rows.
+
+    ``json_cols`` hold JSON text and are compared after parsing.
+    """
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duckdb_rows(sql, table_dir)
+    s_rows, d_rows = _parse(s_rows, json_cols or []), _parse(d_rows, json_cols or [])
     assert s_cols == d_cols, (s_cols, d_cols)
     s = Counter(json.dumps(r, sort_keys=True, ensure_ascii=False) for r in s_rows)
     d = Counter(json.dumps(r, sort_keys=True, ensure_ascii=False) for r in d_rows)
