@@ -207,3 +207,12 @@ def index_drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
               .when(F.col("rebuilt").isNull(), F.lit("orphaned"))
               .when(F.col("stored") != F.col("rebuilt"), F.lit("stale")))
     return joined.select("index_name", "id", status.alias("status")).where(F.col("status").isNotNull())
+
+
+def merge_by_id(current: DataFrame, updates: DataFrame, key: str = "id") -> DataFrame:
+    """Current rows whose key is not in ``updates``, plus every update row.
+
+    A whole document is replaced, never merged field by field; applying the
+    same updates twice gives the same rows.
+    """
+    return current.join(updates.select(key), key, "left_anti").unionByName(updates)

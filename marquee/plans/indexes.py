@@ -15,7 +15,17 @@ from pyspark.sql import functions as F
 from marquee.operators import bulk as B
 from marquee.operators import changes as C
 from marquee.operators import sync as S
-from marquee.operators.indexing import IndexStore, full_build, index_drift, routed_documents
+from marquee.operators.conform import conform
+from marquee.operators.indexing import (
+    IndexStore,
+    full_build,
+    index_drift,
+    merge_by_id,
+    publish_table,
+    read_published,
+    routed_documents,
+)
+from marquee.schemas import INDEX_MAPPINGS
 from marquee.plans.changes import cursors_cte
 from marquee.plans.documents import DOCS_CTE
 from marquee.schemas import CATALOG_SCHEMAS
@@ -152,6 +162,33 @@ def index_drift_report(spark: SparkSession, catalog_dir: str, out_dir: str | Non
     return index_drift(store.current(), routed_documents(cat))
 
 
+def conform_documents(spark: SparkSession, json_docs: DataFrame, index_name: str,
+                      out_dir: str | None = None) -> DataFrame:
+    """Check ``(id, json)`` documents against an index's strict mapping.
+
+    Valid documents and rejects (with their reasons) are written to separate
+    tables under the job folder; returns ``(id, valid, reason)`` as written.
+    """
+    folder = job_folder(spark, f"{index_name}_conform", out_dir)
+    checked = conform(json_docs, INDEX_MAPPINGS[index_name]).checkpoint(eager=True)
+    checked.where(F.col("valid")).select("id", "json").write.mode("overwrite").parquet(os.path.join(folder, "valid"))
+    checked.where(~F.col("valid")).select("id", "reason", "json").write.mode("overwrite").parquet(
+        os.path.join(folder, "rejects"))
+    valid = spark.read.parquet(os.path.join(folder, "valid")).select(
+        "id", F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason"))
+    rejects = spark.read.parquet(os.path.join(folder, "rejects")).select("id", F.lit(False).alias("valid"), "reason")
+    return valid.unionByName(rejects)
+
+
+def upsert_index(spark: SparkSession, current: DataFrame, batch: DataFrame, out_dir: str | None = None,
+                 key: str = "id") -> DataFrame:
+    """Merge a batch of rebuilt documents into an index by id and publish the
+    merged table; returns it as written."""
+    folder = job_folder(spark, "upsert_by_id", out_dir)
+    publish_table(spark, merge_by_id(current, batch, key), folder)
+    return read_published(spark, folder)
+
+
 def snapshot_catalog(spark: SparkSession, source, folder: str) -> None:
     """Write the catalogue as a Parquet snapshot: entity tables partitioned
     by change month, link tables spread by their first key."""
