@@ -81,6 +81,15 @@ def page_ids(cat: Catalog, cursors: dict[str, Cursor], page_size: int | None) ->
             for e in ENTITIES}
 
 
+def union_pages(pages: dict[str, DataFrame]) -> DataFrame:
+    """The pages of all entities as one ``(entity, id, updated_at)`` table."""
+    parts = [p.select(F.lit(e).alias("entity"), "id", "updated_at") for e, p in pages.items()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def page_last_rows(pages: dict[str, DataFrame]) -> DataFrame:
     """``(entity, cursor_at, cursor_id)``: the last row of every non-empty page."""
     parts = [

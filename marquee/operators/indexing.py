@@ -24,6 +24,7 @@ from marquee.functions.columns import json_document
 from marquee.operators import documents as D
 from marquee.operators.conform import conform
 from marquee.schemas import DOCUMENT_SCHEMAS, INDEX_MAPPINGS, SYNC_STATE_SCHEMA
+from marquee.session import materialize
 from marquee.sources.catalog import Catalog
 
 CURSOR_LOG_SCHEMA = T.StructType(SYNC_STATE_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
@@ -111,7 +112,7 @@ def full_build(spark: SparkSession, cat: Catalog, index_name: str, root: str) ->
     """
     docs = D.DOCUMENT_BUILDERS[index_name](cat, None)
     checked = checked_documents(as_routed(docs, index_name)).where(F.col("index_name") == index_name)
-    checked = checked.checkpoint(eager=True)
+    checked = materialize(checked, "checked")
     checked.where(~F.col("valid")).select("id", "reason", "document").write.mode("overwrite").parquet(
         os.path.join(root, "rejects"))
     valid_ids = checked.where(F.col("valid")).select("id")

@@ -7,7 +7,7 @@ per-slice summary (slices x groups rows, a proven bound) then carries
 counts or maxima across slice edges. Equal ordering keys always land in the
 same slice.
 
-Note: ``checkpoint`` is eager, so these operators run one job when called.
+These operators run one job when called, to write the slices.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.session import checkpoint_root
+from marquee.session import checkpoint_root, materialize
 
 PART = "__slice"
 
@@ -23,14 +23,14 @@ PART = "__slice"
 def _slices(df: DataFrame, keys: list[Column], slices: int | None) -> DataFrame:
     """Range-partition on ``keys`` and tag each row with its slice number.
 
-    The result is checkpointed to the shared checkpoint folder: the slice
+    The result is written once to the shared checkpoint folder: the slice
     summary and the rows are read by two branches, and each would otherwise
-    sample its own range bounds. Checkpointing also cuts the lineage.
+    sample its own range bounds. Writing it also cuts the lineage.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *keys).withColumn(PART, F.spark_partition_id()).checkpoint(eager=True)
+    return materialize(df.repartitionByRange(n, *keys).withColumn(PART, F.spark_partition_id()), "slices")
 
 
 def sequence_number(df: DataFrame, group_cols: list[str], order: list[Column], name: str,

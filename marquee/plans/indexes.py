@@ -29,7 +29,7 @@ from marquee.schemas import INDEX_MAPPINGS
 from marquee.plans.changes import cursors_cte
 from marquee.plans.documents import DOCS_CTE
 from marquee.schemas import CATALOG_SCHEMAS
-from marquee.session import job_folder
+from marquee.session import job_folder, materialize
 from marquee.sources.catalog import TABLE_FIELDS, read_catalog, read_sync_state
 
 START_FROM = C.DEFAULT_START
@@ -170,7 +170,7 @@ def conform_documents(spark: SparkSession, json_docs: DataFrame, index_name: str
     tables under the job folder; returns ``(id, valid, reason)`` as written.
     """
     folder = job_folder(spark, f"{index_name}_conform", out_dir)
-    checked = conform(json_docs, INDEX_MAPPINGS[index_name]).checkpoint(eager=True)
+    checked = materialize(conform(json_docs, INDEX_MAPPINGS[index_name]), "conformed")
     checked.where(F.col("valid")).select("id", "json").write.mode("overwrite").parquet(os.path.join(folder, "valid"))
     checked.where(~F.col("valid")).select("id", "reason", "json").write.mode("overwrite").parquet(
         os.path.join(folder, "rejects"))

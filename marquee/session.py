@@ -53,3 +53,16 @@ def job_folder(spark: SparkSession, job: str, out_dir: str | None = None) -> str
     if out_dir:
         return out_dir.rstrip("/")
     return os.path.join(checkpoint_root(spark), "marquee", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df, name: str = "table"):
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()``, computes the plan a single
+    time, and gives every later action the same rows even while the source
+    changes. The table survives lost executors, unlike cached blocks.
+    """
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_root(spark), "marquee", "tables", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -17,6 +17,7 @@ from marquee.operators.indexing import IndexStore, checked_documents, routed_doc
 from marquee.operators.links import existing
 from marquee.operators.ordering import max_before
 from marquee.schemas import ENTITIES
+from marquee.session import materialize
 from marquee.sources.catalog import Catalog
 from marquee.streaming.feed import read_epochs, write_epoch
 
@@ -120,13 +121,13 @@ def sync_handler(load_catalog: Callable[[], Catalog], store: IndexStore):
     """
     def handle(batch: DataFrame, epoch: int) -> None:
         cat = load_catalog()
-        named = batch.select("entity", "id").distinct().checkpoint(eager=True)
+        named = materialize(batch.select("entity", "id").distinct(), "named")
         ids = {e: existing(named.where(F.col("entity") == e).select("id"), "id", C.entity_table(cat, e))
                for e in ENTITIES}
-        films = (ids["filmwork"].unionByName(C.films_of_persons(cat, ids["person"]))
-                 .unionByName(C.films_of_genres(cat, ids["genre"])).distinct())
+        films = materialize(ids["filmwork"].unionByName(C.films_of_persons(cat, ids["person"]))
+                            .unionByName(C.films_of_genres(cat, ids["genre"])).distinct(), "refresh")
         routed = routed_documents(cat, film_ids=films, person_ids=ids["person"], genre_ids=ids["genre"])
-        checked = checked_documents(routed).checkpoint(eager=True)
+        checked = materialize(checked_documents(routed), "checked")
         store.write_rejects(checked.where(~F.col("valid")), epoch + 1)
         store.upsert(checked.where(F.col("valid")), epoch + 1)
 
