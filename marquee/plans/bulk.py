@@ -15,6 +15,7 @@ from marquee.operators import bulk as B
 from marquee.operators.changes import entity_table
 from marquee.operators.indexing import routed_documents
 from marquee.operators.links import existing
+from marquee.plans.documents import DOCS_CTE
 from marquee.schemas import ENTITIES
 from marquee.session import job_folder
 from marquee.sources.catalog import read_bulk_responses, read_catalog
@@ -121,3 +122,13 @@ UNION ALL SELECT 'person', id FROM movies_person
     WHERE id NOT IN (SELECT doc_id FROM confirmed WHERE index_name = 'person' AND doc_id IS NOT NULL)
 UNION ALL SELECT 'genre', id FROM movies_genre
     WHERE id NOT IN (SELECT doc_id FROM confirmed WHERE index_name = 'genre' AND doc_id IS NOT NULL)"""
+
+REJECTED_DOCUMENTS_RESEND_SQL = "WITH " + DOCS_CTE + ",\n" + ITEMS_CTE + """,
+latest AS (
+    SELECT index_name, doc_id, failed, error_type,
+        row_number() OVER (PARTITION BY index_name, doc_id
+                           ORDER BY sent_at DESC, batch_id DESC, position DESC) AS rn
+    FROM outcomes)
+SELECT l.index_name, l.doc_id AS id, l.error_type, r.document
+FROM latest l JOIN routed r ON r.index_name = l.index_name AND r.id = l.doc_id
+WHERE l.rn = 1 AND l.failed"""

@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from marquee.operators import changes as C
 from marquee.plans.documents import FILM_LISTS_CTE, PERSON_LISTS_CTE
 from marquee.operators import documents as D
+from marquee.operators.indexing import IndexStore
 from marquee.operators.links import existing
 from marquee.operators.ordering import max_before, sequence_number
+from marquee.operators.sync import sync_cycle
 from marquee.schemas import ENTITIES
+from marquee.session import job_folder
 from marquee.sources.catalog import read_catalog, read_change_feed, read_sync_state
 
 RANGE_LO = "2026-01-01 00:00:00"
@@ -80,24 +83,19 @@ def high_water_mark(spark: SparkSession, catalog_dir: str, page_size: int = PAGE
 
 
 def cursor_advance(spark: SparkSession, catalog_dir: str, page_size: int = PAGE_SIZE,
-                   start_from=START_FROM) -> DataFrame:
-    """The cursors to save after one cycle: advanced, or unchanged for an empty page."""
-    _, cursors, pages = _cycle_pages(spark, catalog_dir, page_size, start_from)
-    return advanced_cursors(spark, cursors, C.page_last_rows(pages))
-
-
-def advanced_cursors(spark: SparkSession, cursors: dict[str, C.Cursor], last_rows: DataFrame) -> DataFrame:
-    current = spark.createDataFrame(
-        [(c.entity, c.at, c.id) for c in cursors.values()],
-        "entity string, cursor_at timestamp, cursor_id string")
-    new = last_rows.select("entity", F.col("cursor_at").alias("new_at"), F.col("cursor_id").alias("new_id"))
-    joined = current.join(new, "entity", "left")
-    moved = F.col("new_at").isNotNull()
-    return joined.select(
-        "entity",
-        F.when(moved, F.col("new_at")).otherwise(F.col("cursor_at")).alias("cursor_at"),
-        F.when(moved, F.col("new_id")).otherwise(F.col("cursor_id")).alias("cursor_id"),
-    )
+                   start_from=START_FROM, out_dir: str | None = None) -> DataFrame:
+    """The cursors saved by one cycle: advanced, or unchanged for an empty page.
+
+    Runs the cycle, so the documents are written first and the new cursors
+    are appended to the job's cursor table with their saved_at only then;
+    returns the current cursor of every entity from that table.
+    """
+    store = IndexStore(spark, job_folder(spark, "cursor_advance", out_dir))
+    state = read_sync_state(spark, catalog_dir)
+    sync_cycle(spark, read_catalog(spark, catalog_dir), store, state, page_size, start_from)
+    cursors = C.latest_cursors(store.cursor_rows(state), start_from)
+    return spark.createDataFrame([(c.entity, c.at, c.id) for c in cursors.values()],
+                                 "entity string, cursor_at timestamp, cursor_id string")
 
 
 def change_page_assignment(spark: SparkSession, catalog_dir: str, page_size: int = PAGE_SIZE,

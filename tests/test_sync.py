@@ -38,6 +38,8 @@ JSON_CASES = [
     ("incremental_sync_cycle", PI.incremental_sync_cycle, PI.INCREMENTAL_SYNC_CYCLE_SQL,
      ["index_name", "id"], ["document"]),
     ("late_row_resync", PI.late_row_resync, PI.LATE_ROW_RESYNC_SQL, ["index_name", "id"], ["document"]),
+    ("rejected_documents_resend", PB.rejected_documents_resend, PB.REJECTED_DOCUMENTS_RESEND_SQL,
+     ["index_name", "id"], ["document"]),
 ]
 
 
