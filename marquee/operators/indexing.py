@@ -108,15 +108,18 @@ def read_published(spark: SparkSession, root: str) -> DataFrame:
 def full_build(spark: SparkSession, cat: Catalog, index_name: str, root: str) -> DataFrame:
     """Rebuild one whole index, validate it and publish it; rejects go beside it.
 
-    Returns the published index table (typed document columns).
+    The documents are built once and written; the strict-mapping check reads
+    them, and the published table is that copy minus the rejects. Returns
+    the published index table (typed document columns).
     """
-    docs = D.DOCUMENT_BUILDERS[index_name](cat, None)
-    checked = checked_documents(as_routed(docs, index_name)).where(F.col("index_name") == index_name)
-    checked = materialize(checked, "checked")
+    docs = materialize(D.DOCUMENT_BUILDERS[index_name](cat, None), f"{index_name}_documents")
+    checked = materialize(checked_documents(as_routed(docs, index_name)).where(F.col("index_name") == index_name)
+                          .select("id", "valid", "reason", F.when(~F.col("valid"), F.col("document")).alias("document")),
+                          "checked")
     checked.where(~F.col("valid")).select("id", "reason", "document").write.mode("overwrite").parquet(
         os.path.join(root, "rejects"))
-    valid_ids = checked.where(F.col("valid")).select("id")
-    publish_table(spark, docs.join(valid_ids, "id", "left_semi"), os.path.join(root, "index"))
+    rejected = checked.where(~F.col("valid")).select("id")
+    publish_table(spark, docs.join(rejected, "id", "left_anti"), os.path.join(root, "index"))
     return read_published(spark, os.path.join(root, "index"))
 
 
