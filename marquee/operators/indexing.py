@@ -24,7 +24,7 @@ from marquee.functions.columns import json_document
 from marquee.operators import documents as D
 from marquee.operators.conform import conform
 from marquee.schemas import DOCUMENT_SCHEMAS, INDEX_MAPPINGS, SYNC_STATE_SCHEMA
-from marquee.session import materialize
+from marquee.session import ScratchTables
 from marquee.sources.catalog import Catalog
 
 CURSOR_LOG_SCHEMA = T.StructType(SYNC_STATE_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
@@ -73,14 +73,14 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(conf), hpath, jvm
 
 
-def publish_table(spark: SparkSession, df: DataFrame, root: str) -> str:
+def publish_table(spark: SparkSession, df: DataFrame, root: str, tag: str = "") -> str:
     """Write ``df`` as a new version under ``root/versions`` and return its name.
 
     Version names sort by creation time, and a version counts only once its
     ``_SUCCESS`` marker exists (written when the job commits), so readers
     switch from the old table to the new one in a single step.
     """
-    version = f"v-{datetime.now(timezone.utc).strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
+    version = f"v-{datetime.now(timezone.utc).strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}{tag}"
     df.write.mode("error").parquet(os.path.join(root, "versions", version))
     return version
 
@@ -112,14 +112,16 @@ def full_build(spark: SparkSession, cat: Catalog, index_name: str, root: str) ->
     them, and the published table is that copy minus the rejects. Returns
     the published index table (typed document columns).
     """
-    docs = materialize(D.DOCUMENT_BUILDERS[index_name](cat, None), f"{index_name}_documents")
-    checked = materialize(checked_documents(as_routed(docs, index_name)).where(F.col("index_name") == index_name)
-                          .select("id", "valid", "reason", F.when(~F.col("valid"), F.col("document")).alias("document")),
-                          "checked")
-    checked.where(~F.col("valid")).select("id", "reason", "document").write.mode("overwrite").parquet(
-        os.path.join(root, "rejects"))
-    rejected = checked.where(~F.col("valid")).select("id")
-    publish_table(spark, docs.join(rejected, "id", "left_anti"), os.path.join(root, "index"))
+    with ScratchTables(spark, f"{index_name}-full-build") as scratch:
+        docs = scratch.materialize(D.DOCUMENT_BUILDERS[index_name](cat, None), "documents")
+        checked = scratch.materialize(
+            checked_documents(as_routed(docs, index_name)).where(F.col("index_name") == index_name)
+            .select("id", "valid", "reason", F.when(~F.col("valid"), F.col("document")).alias("document")),
+            "checked")
+        checked.where(~F.col("valid")).select("id", "reason", "document").write.mode("overwrite").parquet(
+            os.path.join(root, "rejects"))
+        rejected = checked.where(~F.col("valid")).select("id")
+        publish_table(spark, docs.join(rejected, "id", "left_anti"), os.path.join(root, "index"))
     return read_published(spark, os.path.join(root, "index"))
 
 
@@ -187,15 +189,46 @@ class IndexStore:
         docs = self.spark.read.parquet(self._path("documents"))
         return docs.where(F.col("batch_id") == batch_id).select("index_name", "id", "document")
 
+    def _versions(self, upto: int | None = None) -> DataFrame:
+        """Every stored document version: the compacted base plus later batches."""
+        docs = self.spark.read.parquet(self._path("documents")).select("index_name", "id", "document", "batch_id")
+        base_version = current_version(self.spark, self._path("base"))
+        if base_version is not None:
+            through = int(base_version.rsplit("-through-", 1)[1])
+            base = self.spark.read.parquet(os.path.join(self._path("base"), "versions", base_version))
+            docs = base.select("index_name", "id", "document", "batch_id").unionByName(
+                docs.where(F.col("batch_id") > through))
+        if upto is not None:
+            docs = docs.where(F.col("batch_id") <= upto)
+        return docs
+
     def current(self) -> DataFrame:
-        """The index contents: the latest document of every ``(index_name, id)``."""
+        """The index contents: the latest document of every ``(index_name, id)``.
+
+        Only the compacted base and the batches written after it are read;
+        batch partitions before the base are pruned.
+        """
         if not self._exists("documents"):
             return self.spark.createDataFrame([], ROUTED_SCHEMA)
-        docs = self.spark.read.parquet(self._path("documents"))
-        return (docs.groupBy("index_name", "id")
+        return (self._versions().groupBy("index_name", "id")
                 .agg(F.max_by("document", "batch_id").alias("document"))
                 .select("index_name", "id", "document"))
 
+    def compact(self) -> int:
+        """Fold every finished batch into a new base table; returns the last batch folded.
+
+        Readers switch to the new base atomically; batches written later are
+        merged on top of it.
+        """
+        through = self.next_batch_id() - 1
+        if through <= 0 or not self._exists("documents"):
+            return 0
+        latest = (self._versions(upto=through).groupBy("index_name", "id")
+                  .agg(F.max_by(F.struct("document", "batch_id"), "batch_id").alias("v"))
+                  .select("index_name", "id", "v.document", "v.batch_id"))
+        publish_table(self.spark, latest, self._path("base"), tag=f"-through-{through}")
+        return through
+
 
 def index_drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """``(index_name, id, status)``: missing, stale or orphaned stored documents.

@@ -20,7 +20,7 @@ from marquee.session import checkpoint_root, materialize
 PART = "__slice"
 
 
-def _slices(df: DataFrame, keys: list[Column], slices: int | None) -> DataFrame:
+def _slices(df: DataFrame, keys: list[Column], slices: int | None, scratch=None) -> DataFrame:
     """Range-partition on ``keys`` and tag each row with its slice number.
 
     The result is written once to the shared checkpoint folder: the slice
@@ -30,7 +30,8 @@ def _slices(df: DataFrame, keys: list[Column], slices: int | None) -> DataFrame:
     spark = df.sparkSession
     checkpoint_root(spark)
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return materialize(df.repartitionByRange(n, *keys).withColumn(PART, F.spark_partition_id()), "slices")
+    write = scratch.materialize if scratch is not None else materialize
+    return write(df.repartitionByRange(n, *keys).withColumn(PART, F.spark_partition_id()), "slices")
 
 
 def sequence_number(df: DataFrame, group_cols: list[str], order: list[Column], name: str,
@@ -54,14 +55,15 @@ def sequence_number(df: DataFrame, group_cols: list[str], order: list[Column], n
 
 
 def max_before(df: DataFrame, group_cols: list[str], order_col: str, value_col: str, name: str,
-               slices: int | None = None) -> DataFrame:
+               slices: int | None = None, scratch=None) -> DataFrame:
     """Add ``name``: the greatest ``value_col`` among rows of the same group whose
     ``order_col`` (a timestamp) is strictly smaller. NULL when there is none.
 
-    Rows sharing an ``order_col`` value never see each other.
+    Rows sharing an ``order_col`` value never see each other. With a
+    ``ScratchTables`` scope, the slices are removed when the scope ends.
     """
     group = [F.col(c) for c in group_cols]
-    ranged = _slices(df, group + [F.col(order_col)], slices)
+    ranged = _slices(df, group + [F.col(order_col)], slices, scratch)
     slice_max = ranged.groupBy(PART, *group_cols).agg(F.max(value_col).alias("__m"))
     earlier_slices = Window.partitionBy(*group_cols).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
     carried = slice_max.select(PART, *group_cols, F.max("__m").over(earlier_slices).alias("__carried"))

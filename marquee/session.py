@@ -66,3 +66,34 @@ def materialize(df, name: str = "table"):
     path = os.path.join(checkpoint_root(spark), "marquee", "tables", f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+class ScratchTables:
+    """Write-once tables that live for one unit of work (a sync cycle, a
+    micro-batch) and are removed when it ends.
+
+    Only folders created through this object are removed.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.root = os.path.join(checkpoint_root(spark), "marquee", "scratch", f"{name}-{uuid.uuid4().hex}")
+        self.created: list[str] = []
+
+    def materialize(self, df, name: str = "table"):
+        path = os.path.join(self.root, f"{name}-{len(self.created)}")
+        df.write.parquet(path)
+        self.created.append(path)
+        return self.spark.read.parquet(path)
+
+    def __enter__(self) -> "ScratchTables":
+        return self
+
+    def __exit__(self, *exc) -> None:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for path in self.created + [self.root]:
+            hpath = jvm.org.apache.hadoop.fs.Path(path)
+            fs = hpath.getFileSystem(conf)
+            if fs.exists(hpath):
+                fs.delete(hpath, True)

@@ -17,7 +17,7 @@ from marquee.operators.indexing import IndexStore, checked_documents, routed_doc
 from marquee.operators.links import existing
 from marquee.operators.ordering import max_before
 from marquee.schemas import ENTITIES
-from marquee.session import materialize
+from marquee.session import ScratchTables
 from marquee.sources.catalog import Catalog
 from marquee.streaming.feed import read_epochs, write_epoch
 
@@ -62,9 +62,13 @@ def late_alerts_handler(out_dir: str):
     handled exactly. Batches must arrive in commit order.
     """
     def handle(batch: DataFrame, epoch: int) -> None:
+        with ScratchTables(batch.sparkSession, "late-alerts") as scratch:
+            _flag_late(batch, epoch, scratch)
+
+    def _flag_late(batch: DataFrame, epoch: int, scratch: ScratchTables) -> None:
         spark = batch.sparkSession
-        rows = batch.dropDuplicates(["event_id"])
-        scanned = max_before(rows, ["entity"], "committed_at", "updated_at", "in_batch")
+        rows = scratch.materialize(batch.dropDuplicates(["event_id"]), "rows")
+        scanned = max_before(rows, ["entity"], "committed_at", "updated_at", "in_batch", scratch=scratch)
         state = F.broadcast(_previous_state(spark, out_dir, epoch))
         joined = scanned.join(state, "entity", "left")
         carried = (F.when(F.col("last_committed_at").isNull(), F.lit(None))
@@ -121,14 +125,15 @@ def sync_handler(load_catalog: Callable[[], Catalog], store: IndexStore):
     """
     def handle(batch: DataFrame, epoch: int) -> None:
         cat = load_catalog()
-        named = materialize(batch.select("entity", "id").distinct(), "named")
-        ids = {e: existing(named.where(F.col("entity") == e).select("id"), "id", C.entity_table(cat, e))
-               for e in ENTITIES}
-        films = materialize(ids["filmwork"].unionByName(C.films_of_persons(cat, ids["person"]))
-                            .unionByName(C.films_of_genres(cat, ids["genre"])).distinct(), "refresh")
-        routed = routed_documents(cat, film_ids=films, person_ids=ids["person"], genre_ids=ids["genre"])
-        checked = materialize(checked_documents(routed), "checked")
-        store.write_rejects(checked.where(~F.col("valid")), epoch + 1)
-        store.upsert(checked.where(F.col("valid")), epoch + 1)
+        with ScratchTables(batch.sparkSession, "stream-sync") as scratch:
+            named = scratch.materialize(batch.select("entity", "id").distinct(), "named")
+            ids = {e: existing(named.where(F.col("entity") == e).select("id"), "id", C.entity_table(cat, e))
+                   for e in ENTITIES}
+            films = scratch.materialize(ids["filmwork"].unionByName(C.films_of_persons(cat, ids["person"]))
+                                        .unionByName(C.films_of_genres(cat, ids["genre"])).distinct(), "refresh")
+            routed = routed_documents(cat, film_ids=films, person_ids=ids["person"], genre_ids=ids["genre"])
+            checked = scratch.materialize(checked_documents(routed), "checked")
+            store.write_rejects(checked.where(~F.col("valid")), epoch + 1)
+            store.upsert(checked.where(F.col("valid")), epoch + 1)
 
     return handle

@@ -126,3 +126,14 @@ def test_drift_report_flags_rows_before_the_cursors(spark, sf001):
     statuses = {r["status"] for r in drift.select("status").distinct().collect()}
     assert statuses <= {"missing", "stale", "orphaned"}
     assert drift.where(F.col("status") == "missing").count() > 0
+
+
+def test_compaction_keeps_the_index_contents(spark, odd, tmp_path):
+    cat, state = read_catalog(spark, odd), read_sync_state(spark, odd)
+    store = IndexStore(spark, str(tmp_path / "store"))
+    S.backfill(spark, cat, store, state, page_size=700, max_cycles=2)
+    before = {(r["index_name"], r["id"]): r["document"] for r in store.current().collect()}
+    assert store.compact() == 2
+    S.backfill(spark, cat, store, state, page_size=700)
+    assert_same(store.current(), PI.RESUMABLE_BACKFILL_SQL, odd, ["index_name", "id"], ["document"])
+    assert before
