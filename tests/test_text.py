@@ -132,6 +132,56 @@ def test_person_name_terms_match_brute_force(spark, odd):
     assert got == {t: (persons[t], occurrences[t]) for t in persons}
 
 
+def _brute_document_terms(docs, index_name):
+    """(index_name, id, field, term) -> tf for one document table, in plain Python."""
+    from marquee.schemas import FIELD_ANALYSIS
+
+    english, russian_stop = frozenset(ENGLISH_STOP_WORDS), frozenset(russian_stop_words())
+    pattern = regex.compile(TOKEN_PATTERN)
+    out = Counter()
+    for doc in docs:
+        for field, analysis in FIELD_ANALYSIS[index_name].items():
+            if analysis == "number":
+                continue
+            if field == "title.raw":
+                values = [doc["title"]]
+            elif "." in field:
+                parent, sub = field.split(".")
+                values = [ref[sub] for ref in doc[parent] or []]
+            elif isinstance(doc[field], list):
+                values = doc[field]
+            else:
+                values = [doc[field]]
+            for value in values:
+                if value is None:
+                    continue
+                if analysis == "keyword":
+                    terms = [str(value)]
+                else:
+                    tokens = pattern.findall(str(value).lower())
+                    terms = tokens if analysis == "standard" else [
+                        t for t in (analyze_token(tok, english, russian_stop) for tok in tokens) if t is not None]
+                for term in terms:
+                    out[(index_name, doc["id"], field, term)] += 1
+    return out
+
+
+def test_document_terms_match_brute_force(spark, odd):
+    from marquee.operators import documents as D
+    from marquee.sources.catalog import read_catalog
+
+    cat = read_catalog(spark, odd)
+    expected = Counter()
+    for index_name, build in D.DOCUMENT_BUILDERS.items():
+        expected.update(_brute_document_terms(build(cat, None).collect(), index_name))
+    got = Counter()
+    for r in P.document_terms(spark, odd).collect():
+        key = (r["index_name"], r["id"], r["field"], r["term"])
+        assert key not in got
+        got[key] = r["tf"]
+    assert got == expected
+
+
 def test_document_terms_cover_every_field_kind(spark, odd):
     terms = P.document_terms(spark, odd)
     fields = {(r["index_name"], r["field"]) for r in terms.select("index_name", "field").distinct().collect()}
