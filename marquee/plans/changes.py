@@ -203,8 +203,8 @@ def approx_distinct_affected_films(spark: SparkSession, catalog_dir: str,
     reached = C.reached_films(cat, feed)
     estimates = reached.groupBy("entity").agg(F.approx_count_distinct("film_id", rsd).alias("n"))
     named = [existing(feed.where(F.col("entity") == e).select("id"), "id", C.entity_table(cat, e))
-             .limit(1).select(F.lit(e).alias("entity")) for e in ENTITIES]
-    kinds = named[0].unionByName(named[1]).unionByName(named[2])
+             .select(F.lit(e).alias("entity")) for e in ENTITIES]
+    kinds = named[0].unionByName(named[1]).unionByName(named[2]).distinct()
     return kinds.join(estimates, "entity", "left").select(
         "entity", F.coalesce("n", F.lit(0)).cast("double").alias("films_estimate"))
 
