@@ -48,6 +48,24 @@ def names_of(refs: Column | str) -> Column:
     return F.filter(F.transform(refs, lambda r: r["name"]), lambda n: n.isNotNull())
 
 
+def split_list(col: Column | str) -> Column:
+    """A comma-joined text as a list, split at every comma.
+
+    Items are not trimmed and empty items are kept, so ``"a,,b"`` gives three
+    items; NULL stays NULL.
+    """
+    return F.split(F.col(col) if isinstance(col, str) else col, ",")
+
+
+def zip_refs(ids: Column | str, names: Column | str) -> Column:
+    """``{id, name}`` references paired by position from an id list and a name
+    list, ending with the shorter list; NULL if either list is NULL."""
+    ids = F.col(ids) if isinstance(ids, str) else ids
+    names = F.col(names) if isinstance(names, str) else names
+    pairs = F.zip_with(ids, names, lambda i, n: F.struct(i.alias("id"), n.alias("name")))
+    return F.slice(pairs, 1, F.least(F.size(ids), F.size(names)))
+
+
 def utc(ts: str | datetime | None) -> datetime | None:
     """Parse ``YYYY-MM-DD[ HH:MM:SS[.ffffff]]`` as a UTC instant."""
     if ts is None or isinstance(ts, datetime):

@@ -26,6 +26,8 @@ from marquee.functions.columns import (
     names_of,
     or_empty,
     ref,
+    split_list,
+    zip_refs,
 )
 from marquee.operators.links import (
     broadcast_if_small,
@@ -168,6 +170,56 @@ def genre_documents(cat: Catalog, genre_ids: DataFrame | None = None) -> DataFra
         *GENRE_DOCUMENT.fieldNames())
 
 
+# Column names of film rows whose lists arrive comma-joined: (list, ids, names).
+DELIMITED_FILM_LISTS = (
+    ("genres", "genres_ids", "genres_titles"),
+    ("actors", "actors_ids", "actors_names"),
+    ("writers", "writers_ids", "writers_names"),
+    ("directors", "directors_ids", "directors_names"),
+)
+DELIMITED_PERSON_LISTS = ("films_as_actor", "films_as_writer", "films_as_director")
+
+
+def film_documents_from_delimited(rows: DataFrame) -> DataFrame:
+    """Film documents from film rows whose lists arrive as comma-joined texts.
+
+    A database view that aggregates links with ``string_agg`` delivers each
+    list as an id text and a name text (columns of ``DELIMITED_FILM_LISTS``
+    beside id, title, description, type and rating). The texts are split at
+    every comma and paired by position, ending with the shorter list; a NULL
+    text is an empty list. A comma inside a name therefore shifts the later
+    names of that list onto the wrong ids and leaves an extra name, which is
+    why the catalogue builders above aggregate structs instead. Lists keep
+    the order of the texts.
+    """
+    cols = [F.col(c) for c in ("id", "title", "description", "type")]
+    cols.append(F.col("rating").try_cast("double").alias("rating"))
+    for name, ids, names in DELIMITED_FILM_LISTS:
+        cols.append(or_empty(zip_refs(split_list(ids), split_list(names)), empty_refs()).alias(name))
+    for name, _, names in DELIMITED_FILM_LISTS:
+        cols.append(or_empty(split_list(names), empty_strings()).alias(f"{name}_names"))
+    return rows.select(*cols).select(*FILM_DOCUMENT.fieldNames())
+
+
+def person_documents_from_delimited(rows: DataFrame) -> DataFrame:
+    """Person documents from person rows whose lists arrive as comma-joined texts.
+
+    Columns: id, full_name, birth (a date), roles and the three credit lists
+    of ``DELIMITED_PERSON_LISTS``. Roles are split at every comma; the film
+    ids are the distinct union of the three split lists, a NULL text adding
+    nothing.
+    """
+    film_ids = F.array_sort(F.array_distinct(F.concat(
+        *[or_empty(split_list(c), empty_strings()) for c in DELIMITED_PERSON_LISTS])))
+    return rows.select(
+        "id",
+        "full_name",
+        or_empty(split_list("roles"), empty_strings()).alias("roles"),
+        film_ids.alias("film_ids"),
+        F.date_format("birth", "yyyy-MM-dd").alias("birth_day"),
+    ).select(*PERSON_DOCUMENT.fieldNames())
+
+
 DOCUMENT_BUILDERS = {
     "filmwork": film_documents,
     "person": person_documents,

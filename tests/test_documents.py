@@ -32,3 +32,24 @@ def test_matches_reference_sql(spark, scale, name, job, sql, key):
 
     folder = data_dir(scale)
     assert assert_same(job(spark, folder), sql, folder, key) > 0
+
+
+def test_split_list_and_zip_refs(spark):
+    from pyspark.sql import functions as F
+
+    from marquee.functions.columns import split_list, zip_refs
+
+    rows = [("r1", "a,b,c", "x,y"), ("r2", "a,,b", "x, y,z"), ("r3", None, "x"), ("r4", "", ""),
+            ("r5", "a", "x,y,z")]
+    df = spark.createDataFrame(rows, "k string, ids string, names string")
+    got = {r["k"]: (r["ids"], r["refs"]) for r in df.select(
+        "k", split_list("ids").alias("ids"), zip_refs(split_list("ids"), split_list("names")).alias("refs")).collect()}
+    pairs = {k: (ids, None if refs is None else [(x["id"], x["name"]) for x in refs]) for k, (ids, refs) in got.items()}
+    assert pairs == {
+        "r1": (["a", "b", "c"], [("a", "x"), ("b", "y")]),
+        "r2": (["a", "", "b"], [("a", "x"), ("", " y"), ("b", "z")]),
+        "r3": (None, None),
+        "r4": ([""], [("", "")]),
+        "r5": (["a"], [("a", "x")]),
+    }
+    assert df.select(F.size(split_list(F.lit("a,")))).first()[0] == 2
