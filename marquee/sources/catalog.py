@@ -110,7 +110,9 @@ def read_catalog_jdbc(
         ]
         options = dict(properties, fetchsize=str(fetch_size))
         df = spark.read.jdbc(url, query, predicates=predicates, properties=options)
-        return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        # try_cast: a value the declared type cannot hold (e.g. a rating
+        # typed as free text) becomes NULL instead of failing the whole read.
+        return df.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
     return Catalog(**{field: read(name) for name, field in TABLE_FIELDS.items()})
 
