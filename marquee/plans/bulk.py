@@ -17,7 +17,7 @@ from marquee.operators.indexing import routed_documents
 from marquee.operators.links import existing
 from marquee.plans.documents import DOCS_CTE
 from marquee.schemas import ENTITIES
-from marquee.session import job_folder
+from marquee.session import job_folder, materialize
 from marquee.sources.catalog import read_bulk_responses, read_catalog
 
 
@@ -67,11 +67,17 @@ def unconfirmed_documents(spark: SparkSession, catalog_dir: str) -> DataFrame:
 
 
 def rejected_documents_resend(spark: SparkSession, catalog_dir: str) -> DataFrame:
-    """Documents whose latest bulk outcome failed, rebuilt from the current catalogue."""
+    """Documents whose latest bulk outcome failed, rebuilt from the current catalogue.
+
+    The failed items feed three id sets and the final join, so they are
+    written once (parsing every response and reducing to the latest outcome
+    a single time) and read back.
+    """
     cat = read_catalog(spark, catalog_dir)
     latest = B.latest_outcomes(B.bulk_items(read_bulk_responses(spark, catalog_dir)))
-    failed = latest.where(F.col("latest.failed")).select(
-        "index_name", F.col("doc_id").alias("id"), F.col("latest.error_type").alias("error_type"))
+    failed = materialize(latest.where(F.col("latest.failed")).select(
+        "index_name", F.col("doc_id").alias("id"), F.col("latest.error_type").alias("error_type")),
+        "failed-items")
     ids = {e: existing(failed.where(F.col("index_name") == e).select("id"), "id", entity_table(cat, e))
            for e in ENTITIES}
     docs = routed_documents(cat, film_ids=ids["filmwork"], person_ids=ids["person"], genre_ids=ids["genre"],
