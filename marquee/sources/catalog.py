@@ -21,6 +21,7 @@ from marquee.schemas import (
     CHANGE_FEED_SCHEMA,
     SYNC_STATE_SCHEMA,
 )
+from marquee.session import path_exists
 
 
 @dataclass(frozen=True)
@@ -62,21 +63,21 @@ TABLE_FIELDS: dict[str, str] = {
 }
 
 
-def table_path(root: str, name: str, fmt: str = "parquet") -> str:
+def table_path(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> str:
     """Path of one table under a snapshot folder: ``<root>/<name>.<fmt>``.
 
     A folder named after the table (a partitioned snapshot) is used when the
-    single-file form does not exist.
+    ``<name>.<fmt>`` form does not exist on the cluster's file system.
     """
     single = os.path.join(root, f"{name}.{fmt}")
-    if "://" in root or os.path.exists(single):
+    if path_exists(spark, single):
         return single
     return os.path.join(root, name)
 
 
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one catalogue table with its declared schema."""
-    return spark.read.schema(CATALOG_SCHEMAS[name]).format(fmt).load(table_path(root, name, fmt))
+    return spark.read.schema(CATALOG_SCHEMAS[name]).format(fmt).load(table_path(spark, root, name, fmt))
 
 
 def read_catalog(spark: SparkSession, root: str, fmt: str = "parquet") -> Catalog:
@@ -119,14 +120,14 @@ def read_catalog_jdbc(
 
 def read_change_feed(spark: SparkSession, root: str) -> DataFrame:
     """The change feed: one row per committed change of a film, person or genre."""
-    return spark.read.schema(CHANGE_FEED_SCHEMA).parquet(table_path(root, "change_feed"))
+    return spark.read.schema(CHANGE_FEED_SCHEMA).parquet(table_path(spark, root, "change_feed"))
 
 
 def read_bulk_responses(spark: SparkSession, root: str) -> DataFrame:
     """Raw responses of the search index's bulk endpoint, one row per request."""
-    return spark.read.schema(BULK_RESPONSES_SCHEMA).parquet(table_path(root, "bulk_responses"))
+    return spark.read.schema(BULK_RESPONSES_SCHEMA).parquet(table_path(spark, root, "bulk_responses"))
 
 
 def read_sync_state(spark: SparkSession, root: str) -> DataFrame:
     """Saved cursors of the sync job (several rows per entity; latest wins)."""
-    return spark.read.schema(SYNC_STATE_SCHEMA).parquet(table_path(root, "sync_state"))
+    return spark.read.schema(SYNC_STATE_SCHEMA).parquet(table_path(spark, root, "sync_state"))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee.schemas import CHANGE_FEED_SCHEMA
+from marquee.session import is_file, path_exists
 from marquee.sources.catalog import table_path
 
 # How long after its commit time a repeated delivery is still recognised.
@@ -32,7 +33,7 @@ def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     reader = spark.readStream.schema(CHANGE_FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
+    if is_file(spark, path):
         # A file stream reads folders; a one-character class turns the file
         # name into a pattern that matches exactly that file.
         folder, name = os.path.split(path)
@@ -41,7 +42,7 @@ def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
 
 
 def catalog_feed_stream(spark: SparkSession, catalog_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return feed_stream(spark, table_path(catalog_dir, "change_feed"), max_files_per_trigger)
+    return feed_stream(spark, table_path(spark, catalog_dir, "change_feed"), max_files_per_trigger)
 
 
 def deduplicated(stream: DataFrame, watermark: str = DEDUP_WATERMARK) -> DataFrame:
@@ -58,9 +59,32 @@ def write_epoch(df: DataFrame, out_dir: str, part: str, epoch: int) -> None:
     df.write.mode("overwrite").parquet(epoch_path(out_dir, part, epoch))
 
 
+def latest_epoch_before(spark: SparkSession, out_dir: str, part: str, epoch: int) -> str | None:
+    """Folder of the newest committed ``part`` output from a batch before ``epoch``.
+
+    Only folder names are listed; a folder counts once its ``_SUCCESS``
+    marker exists.
+    """
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(os.path.join(out_dir, part))
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return None
+    found = []
+    for status in fs.listStatus(folder):
+        name = status.getPath().getName()
+        if name.startswith("epoch=") and name[6:].isdigit() and int(name[6:]) < epoch:
+            found.append(int(name[6:]))
+    for candidate in sorted(found, reverse=True):
+        path = epoch_path(out_dir, part, candidate)
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))):
+            return path
+    return None
+
+
 def read_epochs(spark: SparkSession, out_dir: str, part: str, schema: str) -> DataFrame:
     folder = os.path.join(out_dir, part)
-    if not os.path.isdir(folder) and "://" not in folder:
+    if not path_exists(spark, folder):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(folder)
 

@@ -19,7 +19,7 @@ from marquee.operators.ordering import max_before
 from marquee.schemas import ENTITIES
 from marquee.session import ScratchTables
 from marquee.sources.catalog import Catalog
-from marquee.streaming.feed import read_epochs, write_epoch
+from marquee.streaming.feed import latest_epoch_before, read_epochs, write_epoch
 
 # ---------------------------------------------------------------------------
 # Films whose documents must be rebuilt.
@@ -46,11 +46,15 @@ ALERT_SCHEMA = ("event_id bigint, entity string, id string, updated_at timestamp
 
 
 def _previous_state(spark: SparkSession, out_dir: str, epoch: int) -> DataFrame:
-    """The per-entity state written by the latest batch before ``epoch``."""
-    states = read_epochs(spark, out_dir, "state", STATE_SCHEMA + ", epoch bigint")
-    earlier = states.where(F.col("epoch") < epoch)
-    latest = earlier.groupBy("entity").agg(F.max("epoch").alias("epoch"))
-    return earlier.join(latest, ["entity", "epoch"]).select("entity", "last_committed_at", "at_last", "before_last")
+    """The per-entity state written by the latest batch before ``epoch``.
+
+    Every state carries all entities forward, so only that one folder is
+    read however long the stream has run.
+    """
+    path = latest_epoch_before(spark, out_dir, "state", epoch)
+    if path is None:
+        return spark.createDataFrame([], STATE_SCHEMA)
+    return spark.read.schema(STATE_SCHEMA).parquet(path)
 
 
 def late_alerts_handler(out_dir: str):
