@@ -214,13 +214,15 @@ class IndexStore:
                 .agg(F.max_by("document", "batch_id").alias("document"))
                 .select("index_name", "id", "document"))
 
-    def compact(self) -> int:
-        """Fold every finished batch into a new base table; returns the last batch folded.
+    def compact(self, through: int | None = None) -> int:
+        """Fold finished batches into a new base table; returns the last batch folded.
 
-        Readers switch to the new base atomically; batches written later are
-        merged on top of it.
+        ``through`` defaults to the last batch that committed cursors or was
+        marked finished. Readers switch to the new base atomically; batches
+        written later are merged on top of it.
         """
-        through = self.next_batch_id() - 1
+        if through is None:
+            through = self.next_batch_id() - 1
         if through <= 0 or not self._exists("documents"):
             return 0
         latest = (self._versions(upto=through).groupBy("index_name", "id")

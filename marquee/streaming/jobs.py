@@ -16,6 +16,7 @@ from marquee.operators import changes as C
 from marquee.operators.indexing import IndexStore, checked_documents, routed_documents
 from marquee.operators.links import existing
 from marquee.operators.ordering import max_before
+from marquee.operators.sync import COMPACT_EVERY
 from marquee.schemas import ENTITIES
 from marquee.session import ScratchTables
 from marquee.sources.catalog import Catalog
@@ -121,11 +122,12 @@ def late_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
 # Index sync from the stream.
 
 
-def sync_handler(load_catalog: Callable[[], Catalog], store: IndexStore):
+def sync_handler(load_catalog: Callable[[], Catalog], store: IndexStore, compact_every: int | None = COMPACT_EVERY):
     """Rebuild and upsert the documents each micro-batch names.
 
     The batch id is the stream's epoch, so a replayed micro-batch rewrites
-    its own documents; feed ids with no catalogue row are skipped.
+    its own documents; feed ids with no catalogue row are skipped. Every
+    ``compact_every`` epochs the store is compacted through that batch.
     """
     def handle(batch: DataFrame, epoch: int) -> None:
         cat = load_catalog()
@@ -139,5 +141,7 @@ def sync_handler(load_catalog: Callable[[], Catalog], store: IndexStore):
             checked = scratch.materialize(checked_documents(routed), "checked")
             store.write_rejects(checked.where(~F.col("valid")), epoch + 1)
             store.upsert(checked.where(F.col("valid")), epoch + 1)
+        if compact_every and (epoch + 1) % compact_every == 0:
+            store.compact(through=epoch + 1)
 
     return handle

@@ -80,3 +80,21 @@ def test_affected_films_across_batches(spark, odd, tmp_path):
     stream = FS.feed_stream(spark, str(landing), max_files_per_trigger=1)
     FS.run_to_end(stream, J.affected_films_handler(lambda: read_catalog(spark, odd), out), str(tmp_path / "ck"))
     assert_same(J.affected_films(spark, out), Q.STREAMING_AFFECTED_FILMS_SQL, odd, ["id"])
+
+
+def test_stream_sync_compacting_every_two_batches_keeps_the_index(spark, odd, tmp_path):
+    from marquee.operators.indexing import IndexStore
+
+    staged = str(tmp_path / "staged")
+    _split_feed(spark, odd, staged, 5)
+    files = [os.path.join(r, f) for r, _, fs in os.walk(staged) for f in fs if f.endswith(".parquet")]
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for i, path in enumerate(sorted(files)):
+        os.link(path, str(landing / f"{i:03d}.parquet"))
+    store = IndexStore(spark, str(tmp_path / "store"))
+    stream = FS.deduplicated(FS.feed_stream(spark, str(landing), max_files_per_trigger=1))
+    handler = J.sync_handler(lambda: read_catalog(spark, odd), store, compact_every=2)
+    FS.run_to_end(stream, handler, str(tmp_path / "ck"))
+    assert (tmp_path / "store" / "base" / "versions").is_dir()
+    assert_same(store.current(), Q.STREAMING_SYNC_SQL, odd, ["index_name", "id"], ["document"])

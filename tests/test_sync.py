@@ -128,6 +128,14 @@ def test_drift_report_flags_rows_before_the_cursors(spark, sf001):
     assert drift.where(F.col("status") == "missing").count() > 0
 
 
+def test_backfill_compacting_every_two_cycles_keeps_the_index(spark, odd, tmp_path):
+    cat, state = read_catalog(spark, odd), read_sync_state(spark, odd)
+    store = IndexStore(spark, str(tmp_path / "store"))
+    assert S.backfill(spark, cat, store, state, page_size=300, compact_every=2) >= 4
+    assert (tmp_path / "store" / "base" / "versions").is_dir()
+    assert_same(store.current(), PI.RESUMABLE_BACKFILL_SQL, odd, ["index_name", "id"], ["document"])
+
+
 def test_compaction_keeps_the_index_contents(spark, odd, tmp_path):
     cat, state = read_catalog(spark, odd), read_sync_state(spark, odd)
     store = IndexStore(spark, str(tmp_path / "store"))
