@@ -106,8 +106,11 @@ def read_catalog_jdbc(
             f"CAST({c} AS TEXT) AS {c}" if c.endswith("id") else c for c in schema.fieldNames()
         )
         query = f"(SELECT {cols} FROM {name}) AS t"
+        # hashtext is 32-bit: widen before abs, which overflows on its
+        # smallest value; cast the key, since ids may be uuid columns.
         predicates = [
-            f"mod(abs(hashtext({key})), {num_partitions}) = {i}" for i in range(num_partitions)
+            f"mod(abs(hashtext(CAST({key} AS TEXT))::bigint), {num_partitions}) = {i}"
+            for i in range(num_partitions)
         ]
         options = dict(properties, fetchsize=str(fetch_size))
         df = spark.read.jdbc(url, query, predicates=predicates, properties=options)
