@@ -59,11 +59,10 @@ def unconfirmed_documents(spark: SparkSession, catalog_dir: str) -> DataFrame:
     items = B.bulk_items(read_bulk_responses(spark, catalog_dir))
     confirmed = items.where(F.col("status").isin(*B.SUCCESS_STATUSES)).select(
         "index_name", F.col("doc_id").alias("id"))
-    parts = []
-    for e in ENTITIES:
-        rows = entity_table(cat, e).select(F.lit(e).alias("index_name"), "id")
-        parts.append(rows.join(confirmed, ["index_name", "id"], "left_anti"))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    parts = [entity_table(cat, e).select(F.lit(e).alias("index_name"), "id") for e in ENTITIES]
+    rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    # One anti-join for all three indexes, so the responses are parsed once.
+    return rows.join(confirmed, ["index_name", "id"], "left_anti")
 
 
 def rejected_documents_resend(spark: SparkSession, catalog_dir: str) -> DataFrame:
