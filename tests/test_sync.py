@@ -111,11 +111,16 @@ def test_ndjson_export_keeps_pairs_together(spark, odd, tmp_path):
     assert total == payloads.count()
 
 
-def test_bulk_sink_sends_every_document_in_bounded_chunks(spark, odd, tmp_path):
+@pytest.mark.parametrize("max_docs", [200, 5])
+def test_bulk_sink_sends_every_document_in_bounded_chunks(spark, odd, tmp_path, max_docs):
     out = str(tmp_path / "sink")
-    responses = PI.bulk_sink_load(spark, odd, out_dir=out, max_docs=200)
+    responses = PI.bulk_sink_load(spark, odd, out_dir=out, max_docs=max_docs)
     rows = responses.collect()
-    assert all(r["documents"] <= 200 for r in rows)
+    assert all(r["documents"] <= max_docs for r in rows)
+    chunks = {}
+    for r in rows:
+        chunks.setdefault(r["partition_id"], []).append(r["chunk"])
+    assert all(sorted(c) == list(range(len(c))) for c in chunks.values())
     sent = sum(r["documents"] for r in rows)
     assert sent == PI.route_documents(spark, odd, out_dir=str(tmp_path / "routed")).count()
     assert spark.read.parquet(os.path.join(out, "rejects")).count() == 0
