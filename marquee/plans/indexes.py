@@ -62,12 +62,12 @@ def bulk_sink_load(spark: SparkSession, catalog_dir: str, out_dir: str | None =
     """Send every document to the index in bounded chunks, then store the
     responses and the rejected items.
 
-    Without a transport, requests are written as files under the job folder
-    and acknowledged, which exercises the same encoding, chunking and
-    response handling as a live cluster (``HttpTransport``).
+    Without a transport, every action is acknowledged without sending
+    (``AcknowledgingTransport``), which exercises the same encoding, chunking
+    and response handling as a live cluster (``HttpTransport``).
     """
     folder = job_folder(spark, "bulk_sink_load", out_dir)
-    transport = transport or B.FolderTransport(os.path.join(folder, "requests"))
+    transport = transport or B.AcknowledgingTransport()
     payloads = B.bulk_payloads(routed_documents(read_catalog(spark, catalog_dir)))
     B.send_bulk(payloads, transport, max_docs=max_docs).write.mode("overwrite").parquet(
         os.path.join(folder, "responses"))

@@ -150,3 +150,15 @@ def test_compaction_keeps_the_index_contents(spark, odd, tmp_path):
     S.backfill(spark, cat, store, state, page_size=700)
     assert_same(store.current(), PI.RESUMABLE_BACKFILL_SQL, odd, ["index_name", "id"], ["document"])
     assert before
+
+
+def test_folder_transport_writes_what_it_acknowledges(tmp_path):
+    from marquee.operators.bulk import FolderTransport
+
+    # Made-up bulk request lines for the test.
+    body = ('{"index":{"_index":"genre","_id":"g1"}}\n{"id":"g1","name":"A","description":null}\n'
+            '{"index":{"_index":"genre","_id":"g2"}}\n{"id":"g2","name":"B","description":"x"}\n')
+    response = json.loads(FolderTransport(str(tmp_path / "requests")).send(body))
+    assert [i["index"]["_id"] for i in response["items"]] == ["g1", "g2"] and not response["errors"]
+    files = list((tmp_path / "requests").iterdir())
+    assert len(files) == 1 and files[0].read_text(encoding="utf-8") == body
