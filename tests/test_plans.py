@@ -43,3 +43,11 @@ def test_stemming_is_the_only_python(spark, sf001):
     text = plan(PT.film_description_terms(spark, sf001))
     assert "ArrowEvalPython" in text
     assert "BatchEvalPython" not in text
+
+
+def test_term_table_builds_documents_once(spark, sf001):
+    text = plan(PT.document_terms(spark, sf001))
+    # The documents were built once into the token counts; the term table
+    # only reads those counts (terms as they are, vocabulary, join).
+    assert text.count("FileScan parquet") <= 3
+    assert "first_name" not in text and "movies_filmwork" not in text
