@@ -24,7 +24,7 @@ from marquee.functions.columns import json_document
 from marquee.operators import documents as D
 from marquee.operators.conform import conform
 from marquee.schemas import DOCUMENT_SCHEMAS, INDEX_MAPPINGS, SYNC_STATE_SCHEMA
-from marquee.session import ScratchTables
+from marquee.session import ScratchTables, list_names, path_exists
 from marquee.sources.catalog import Catalog
 
 CURSOR_LOG_SCHEMA = T.StructType(SYNC_STATE_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
@@ -66,13 +66,6 @@ def checked_documents(routed: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(conf), hpath, jvm
-
-
 def publish_table(spark: SparkSession, df: DataFrame, root: str, tag: str = "") -> str:
     """Write ``df`` as a new version under ``root/versions`` and return its name.
 
@@ -86,13 +79,8 @@ def publish_table(spark: SparkSession, df: DataFrame, root: str, tag: str = "")
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
-    fs, hpath, jvm = _hadoop_fs(spark, os.path.join(root, "versions"))
-    if not fs.exists(hpath):
-        return None
-    names = sorted(status.getPath().getName() for status in fs.listStatus(hpath))
-    for name in reversed(names):
-        marker = jvm.org.apache.hadoop.fs.Path(os.path.join(root, "versions", name, "_SUCCESS"))
-        if fs.exists(marker):
+    for name in sorted(list_names(spark, os.path.join(root, "versions")), reverse=True):
+        if path_exists(spark, os.path.join(root, "versions", name, "_SUCCESS")):
             return name
     return None
 
@@ -140,8 +128,7 @@ class IndexStore:
         return os.path.join(self.root, name)
 
     def _exists(self, name: str) -> bool:
-        fs, hpath, _ = _hadoop_fs(self.spark, self._path(name))
-        return fs.exists(hpath)
+        return path_exists(self.spark, self._path(name))
 
     def cursor_log(self) -> DataFrame:
         if not self._exists("cursors"):

@@ -69,6 +69,20 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries of ``folder`` (none when it does not exist)."""
+    fs, hpath = _fs_path(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    fs, hpath = _fs_path(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
+
+
 def job_folder(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
     """Output folder of one job run: ``out_dir`` or a new folder in the shared root."""
     if out_dir:
@@ -111,10 +125,5 @@ class ScratchTables:
         return self
 
     def __exit__(self, *exc) -> None:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         for path in self.created + [self.root]:
-            hpath = jvm.org.apache.hadoop.fs.Path(path)
-            fs = hpath.getFileSystem(conf)
-            if fs.exists(hpath):
-                fs.delete(hpath, True)
+            _delete(self.spark, path)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee.schemas import CHANGE_FEED_SCHEMA
-from marquee.session import is_file, path_exists
+from marquee.session import is_file, list_names, path_exists
 from marquee.sources.catalog import table_path
 
 # How long after its commit time a repeated delivery is still recognised.
@@ -65,19 +65,11 @@ def latest_epoch_before(spark: SparkSession, out_dir: str, part: str, epoch: int
     Only folder names are listed; a folder counts once its ``_SUCCESS``
     marker exists.
     """
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(os.path.join(out_dir, part))
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(folder):
-        return None
-    found = []
-    for status in fs.listStatus(folder):
-        name = status.getPath().getName()
-        if name.startswith("epoch=") and name[6:].isdigit() and int(name[6:]) < epoch:
-            found.append(int(name[6:]))
+    found = [int(name[6:]) for name in list_names(spark, os.path.join(out_dir, part))
+             if name.startswith("epoch=") and name[6:].isdigit() and int(name[6:]) < epoch]
     for candidate in sorted(found, reverse=True):
         path = epoch_path(out_dir, part, candidate)
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))):
+        if path_exists(spark, os.path.join(path, "_SUCCESS")):
             return path
     return None
 
