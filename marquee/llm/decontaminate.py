@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from marquee.llm.labels import free_name, read_documents
 
-#: Runs of these separate words; only A-Z are folded to lower case.
-SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: ASCII characters other than digits and letters separate words; only A-Z are folded to lower case.
+SEPARATORS = "".join(c for c in map(chr, range(128)) if not c.isalnum())
 
 SPAN = 13
 
@@ -29,9 +29,10 @@ SPAN = 13
 BLOCK_ROWS = 200_000
 
 
-def split_words(text: str | Column, fold: bool = True) -> Column:
-    text = F.coalesce(text, F.lit(""))
-    return F.array_remove(F.split(F.translate(text, UPPER, LOWER) if fold else text, SEPARATORS), "")
+def split_words(text: str | Column) -> Column:
+    """Lower-case words. Splitting at a single character is much faster than at a pattern."""
+    spaced = F.translate(F.coalesce(text, F.lit("")), UPPER + SEPARATORS, LOWER + " " * len(SEPARATORS))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def fingerprints(benchmark: DataFrame) -> DataFrame:
@@ -54,10 +55,8 @@ def fingerprints(benchmark: DataFrame) -> DataFrame:
 
 def _run(step: int, side: str) -> str:
     """Equal words in a row from the hit to one side (``step`` -1 or 1)."""
-    run = "0"
-    for i in reversed(range(SPAN - 1)):
-        run = f"CASE WHEN get(words, at + {step * (i + 1)}) = get({side}, {i}) THEN 1 + {run} ELSE 0 END"
-    return run
+    same = f"array_position(transform({side}, (w, i) -> coalesce(get(words, at + {step} * (i + 1)) = w, false)), false)"
+    return f"if({same} = 0, size({side}), int({same}) - 1)"
 
 
 def benchmark_hits(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -69,19 +68,23 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     prints = fingerprints(benchmark)
     blocks = max(1, -(-prints.count() // BLOCK_ROWS))
     # The array of words stays where it is while its words are looked up; only hits are copied.
+    # (A plain posexplode would first test for empty arrays, and split every text twice for that.)
     words = (documents.select("doc_id", F.xxhash64("text").alias("text_key"), split_words("text").alias("words"))
-             .select("*", F.posexplode("words").alias("at", "probe")))
-    left, right = _run(-1, "before"), _run(1, "after")
+             .select("*", F.posexplode_outer("words").alias("at", "probe")))
+    # The join only asks for one equal neighbour, which keeps its code short and fast.
+    neighbour = "get(words, at + 1) = get(after, 0) OR get(words, at - 1) = get(before, 0) OR need = 1"
     hits = None
     for block in range(blocks):
         part = prints.where(F.pmod(F.xxhash64("word", "item_id"), F.lit(blocks)) == block)
-        found = words.join(F.broadcast(part), F.expr(f"probe = word AND 1 + {left} + {right} >= need")).select(
-            "doc_id", "text_key", F.col("item_id").cast("string").alias("item"),
-            F.expr(f"at - {left}").alias("first"), F.expr(f"at + {right}").alias("last"))
+        found = words.join(F.broadcast(part), F.expr(f"probe = word AND ({neighbour})")).select(
+            "doc_id", "text_key", F.col("item_id").cast("string").alias("item"), "at", "need",
+            F.expr(_run(-1, "before")).alias("left"), F.expr(_run(1, "after")).alias("right"))
         hits = found if hits is None else hits.unionByName(found)
+    spanned = F.col("left") + 1 + F.col("right") >= F.col("need")
+    span = F.struct((F.col("at") - F.col("left")).alias("first"), (F.col("at") + F.col("right")).alias("last"))
     spans = hits.groupBy("doc_id", "text_key").agg(
-        F.sort_array(F.collect_set(F.struct("first", "last"))).alias("spans"),
-        F.sort_array(F.collect_set("item")).alias("items"))
+        F.sort_array(F.collect_set(F.when(spanned, span))).alias("spans"),
+        F.sort_array(F.collect_set(F.when(spanned, F.col("item")))).alias("items")).where(F.size("spans") > 0)
     covered = F.expr("""aggregate(spans, struct(0L AS n, -1 AS last), (s, x) -> struct(
         s.n + greatest(0, x.last - greatest(s.last, x.first - 1)), greatest(s.last, x.last)), s -> s.n)""")
     return spans.select("doc_id", "text_key", covered.alias("n_hit"), "items")
@@ -94,7 +97,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     Null and empty texts have no words and no hits.
     """
     sizes = documents.select("doc_id", F.xxhash64("text").alias("text_key"),
-                             F.size(split_words("text", fold=False)).cast("bigint").alias("n_words"))
+                             F.size(split_words("text")).cast("bigint").alias("n_words"))
     hits = benchmark_hits(documents, benchmark).withColumnsRenamed({"doc_id": "hit_id", "text_key": "hit_key"})
     joined = sizes.join(hits, sizes.doc_id.eqNullSafe(hits.hit_id) & (sizes.text_key == hits.hit_key), "left")
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("bigint")
