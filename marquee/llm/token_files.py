@@ -15,7 +15,9 @@ whole, on any storage it can write to.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from operator import itemgetter
 
@@ -25,6 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from marquee.llm.labels import read_documents
 from marquee.session import materialize
@@ -32,7 +35,7 @@ from marquee.session import materialize
 #: A segment ends with the document that brings it to this many tokens.
 SEGMENT_TOKENS = 500_000
 #: Encoded words remembered by each Python worker.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 700_000
 END_ID = 2
 
 LEVEL = pa.struct([("chunks", pa.binary()), ("more", pa.binary()), ("ranks", pa.binary())])
@@ -83,16 +86,26 @@ def token_at(levels: list[dict[str, bytes]], at: int) -> int:
     return token
 
 
+#: Words of ASCII and Latin-1 letters only, which normalisation leaves as they are but for case.
+PLAIN_WORD = re.compile(r"[!-~À-ÖØ-öø-ÿ]+").fullmatch
+#: The tokenizer's own split pattern, for lower-case plain words.
+PLAIN_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+").findall
+
+
 class WordEncoder(dict):
-    """Encodes texts with a tokenizer that never joins anything across white space.
+    """Encodes texts with a word-level BPE tokenizer of the tokenizers library.
 
-    The ids of each word are then the same in every text, and words repeat.
-    The memory of words is emptied when full.
+    Such a tokenizer never joins anything across white space, so a word has
+    the same ids in every text, and words repeat. New plain words go straight
+    to the library's BPE model, piece by piece; all others take the
+    tokenizer's whole way. Both memories are emptied when full.
     """
 
     def __init__(self, tokenizer_json: str):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self._merge = self._tokenizer.model.tokenize
+        self._pieces: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""
@@ -101,20 +114,27 @@ class WordEncoder(dict):
             return self[words[0]] if words else b""
         return b"".join(itemgetter(*words)(self))
 
-    def learn(self, texts: list[str]) -> None:
-        """Encode the unknown words of many texts at once."""
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        if PLAIN_WORD(text):
+            found = b"".join([self._pieces.get(piece) or self._piece(piece) for piece in PLAIN_PIECES(text.lower())])
+        else:
+            found = array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         if len(self) >= CACHED_WORDS:
             self.clear()
-        unknown = list({word for text in texts for word in text.encode().split()} - self.keys())
-        found = self._tokenizer.encode_batch_fast([word.decode() for word in unknown], add_special_tokens=False)
-        self.update(zip(unknown, [np.array(x.ids, "<u4").tobytes() for x in found], strict=True))
+        self[word] = found
+        return found
 
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        self[word] = found = np.array(ids, "<u4").tobytes()
+    def _piece(self, piece: str) -> bytes:
+        # Byte-level tokenizers write the bytes of non-ASCII letters as characters of their own.
+        spelled = piece if piece.isascii() else ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(piece)[0][0]
+        if len(self._pieces) >= CACHED_WORDS:
+            self._pieces.clear()
+        self._pieces[piece] = found = array("I", [token.id for token in self._merge(spelled)]).tobytes()
         return found
 
 
+#: One encoder for each tokenizer that a Python worker has met.
 _encoders: dict[int, WordEncoder] = {}
 
 
@@ -131,9 +151,9 @@ def write_token_table(documents: DataFrame, tokenizer_path: str, end_id: int = E
     end = np.array([end_id], "<u4").tobytes()
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use all cores
-        encoder = _encoders.setdefault(key, None) or WordEncoder(shared.value)
-        _encoders[key] = encoder
+        if key not in _encoders:
+            _encoders[key] = WordEncoder(shared.value)
+        encoder = _encoders[key]
         part, number = TaskContext.get().partitionId(), 0
         ids, doc_ids, starts, length = [], [], [], 0
 
@@ -143,18 +163,14 @@ def write_token_table(documents: DataFrame, tokenizer_path: str, end_id: int = E
             return pa.RecordBatch.from_pylist([row], schema=SEGMENT)
 
         for batch in batches:
-            for first in range(0, len(batch), 500):
-                rows = batch.slice(first, 500)
-                texts = [text or "" for text in rows["text"].to_pylist()]
-                encoder.learn(texts)
-                for doc_id, text in zip(rows["doc_id"].to_pylist(), texts, strict=True):
-                    doc_ids.append(doc_id)
-                    starts.append(length)
-                    ids.append(encoder.encode(text) + end)
-                    length += len(ids[-1]) // 4
-                    if length >= SEGMENT_TOKENS:
-                        yield finish()
-                        ids, doc_ids, starts, length, number = [], [], [], 0, number + 1
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
+                doc_ids.append(doc_id)
+                starts.append(length)
+                ids.append(encoder.encode(text.as_py() or "") + end)
+                length += len(ids[-1]) // 4
+                if length >= SEGMENT_TOKENS:
+                    yield finish()
+                    ids, doc_ids, starts, length, number = [], [], [], 0, number + 1
         if doc_ids:
             yield finish()
 
