@@ -98,9 +98,12 @@ def _signatures(bands: int, rows: int):
 def _bucket_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links of nodes to the leaders of their bucket; rows come sorted by bucket.
 
-    Only the leaders of the current bucket are held, whatever its size.
+    Only the leaders of the current bucket are held, whatever its size. What
+    counts is who is connected: leaders know the group they belong to, and a
+    node gets one link to each group near it, which joins those groups.
     """
     current, leaders, signatures = None, [], np.zeros((0, 0), np.uint8)
+    groups = np.zeros(0, np.int64)
     for batch in batches:
         buckets, keys = batch["bucket"].to_numpy(), batch["set_key"].to_numpy()
         rows = np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint8).reshape(len(buckets), -1)
@@ -110,13 +113,17 @@ def _bucket_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         # Most buckets hold one node; only their neighbours in a run of equal buckets, or at a batch's edge, are looked at.
         for i in np.flatnonzero(~(alone[:-1] & alone[1:]) | (np.arange(len(buckets)) % max(len(buckets) - 1, 1) == 0)):
             if buckets[i] != current:
-                current, leaders, signatures = buckets[i], [keys[i]], rows[i : i + 1]
+                current, leaders, signatures, groups = buckets[i], [keys[i]], rows[i : i + 1], np.zeros(1, np.int64)
                 continue
             alike = (signatures == rows[i]).mean(1)
-            for leader in np.flatnonzero(alike >= LINK_SIMILARITY):
-                nodes.append(keys[i])
-                roots.append(leaders[leader])
+            near = np.flatnonzero(alike >= LINK_SIMILARITY)
+            joined, first = np.unique(groups[near], return_index=True)
+            nodes += [keys[i]] * len(joined)
+            roots += [leaders[leader] for leader in near[first]]
+            if len(joined) > 1:
+                groups[np.isin(groups, joined)] = joined[0]
             if alike.max() < LEADER_SIMILARITY:
+                groups = np.append(groups, joined[0] if len(joined) else len(leaders))
                 leaders.append(keys[i])
                 signatures = np.concatenate([signatures, rows[i : i + 1]])
         yield pa.RecordBatch.from_pydict({"a": pa.array(nodes, pa.int64()), "b": pa.array(roots, pa.int64())})
