@@ -6,7 +6,7 @@ code generation; none calls Python per row.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -73,6 +73,15 @@ def utc(ts: str | datetime | None) -> datetime | None:
     return datetime.fromisoformat(ts).replace(tzinfo=timezone.utc)
 
 
+def from_micros(micros: int | None) -> datetime | None:
+    """The UTC instant of ``unix_micros``.
+
+    Collected timestamps come in the local time of the Python process;
+    collecting microseconds instead gives the same instant everywhere.
+    """
+    return None if micros is None else datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=micros)
+
+
 def ts_lit(ts: str | datetime) -> Column:
     """A timestamp literal for a UTC instant, independent of the session zone."""
     return F.lit(utc(ts))

@@ -15,7 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.columns import after_cursor, in_range, utc
+from marquee.functions.columns import after_cursor, from_micros, in_range, utc
 from marquee.operators.links import credits, existing
 from marquee.schemas import ENTITIES
 from marquee.sources.catalog import Catalog
@@ -46,8 +46,8 @@ def latest_cursors(sync_state: DataFrame, start_from=DEFAULT_START) -> dict[str,
     order = F.struct("saved_at", "cursor_at", "cursor_id")
     latest = (sync_state.where(F.col("entity").isin(*ENTITIES))
               .groupBy("entity")
-              .agg(F.max_by(F.struct("cursor_at", "cursor_id"), order).alias("c")))
-    found = {r["entity"]: Cursor(r["entity"], utc(r["c"]["cursor_at"]), r["c"]["cursor_id"])
+              .agg(F.max_by(F.struct(F.unix_micros("cursor_at").alias("at"), "cursor_id"), order).alias("c")))
+    found = {r["entity"]: Cursor(r["entity"], from_micros(r["c"]["at"]), r["c"]["cursor_id"])
              for r in latest.collect()}
     return {e: found.get(e, Cursor(e, utc(start_from), None)) for e in ENTITIES}
 

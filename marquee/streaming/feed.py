@@ -5,9 +5,9 @@ Every job writes per-micro-batch output under ``<out>/<part>/epoch=<id>``,
 overwriting that folder, and its checkpoint records which batches are
 committed. A restart therefore replays at most the uncommitted batch, whose
 output is simply rewritten: nothing is lost and nothing is counted twice.
-Repeated deliveries of one change (same event_id) are dropped by streaming
-deduplication within a watermark on the commit time, so its state stays
-bounded.
+Repeated deliveries of one change (same event_id) are recognised by comparing
+each batch with the stored changes of the commit months it names, however long
+ago they came, so no change is dropped for being late and no state is held.
 """
 
 from __future__ import annotations
@@ -23,8 +23,6 @@ from marquee.schemas import CHANGE_FEED_SCHEMA
 from marquee.session import is_file, list_names, path_exists
 from marquee.sources.catalog import table_path
 
-# How long after its commit time a repeated delivery is still recognised.
-DEDUP_WATERMARK = "7 days"
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
 
 
@@ -45,11 +43,6 @@ def catalog_feed_stream(spark: SparkSession, catalog_dir: str, max_files_per_tri
     return feed_stream(spark, table_path(spark, catalog_dir, "change_feed"), max_files_per_trigger)
 
 
-def deduplicated(stream: DataFrame, watermark: str = DEDUP_WATERMARK) -> DataFrame:
-    """Drop repeated deliveries (same event_id) across micro-batches."""
-    return stream.withWatermark("committed_at", watermark).dropDuplicatesWithinWatermark(["event_id"])
-
-
 def epoch_path(out_dir: str, part: str, epoch: int) -> str:
     return os.path.join(out_dir, part, f"epoch={epoch}")
 
@@ -81,6 +74,30 @@ def read_epochs(spark: SparkSession, out_dir: str, part: str, schema: str) -> Da
     return spark.read.schema(schema).parquet(folder)
 
 
+def first_deliveries(handler: Callable[[DataFrame, int], None], out_dir: str) -> Callable[[DataFrame, int], None]:
+    """Wrap a batch handler so that it sees every change (event_id) once.
+
+    The new changes of each batch are stored by commit month under
+    ``<out_dir>/seen``; a repeated delivery is the same row, so only the months
+    that a batch names have to be read again. A replayed batch ignores what
+    it stored itself.
+    """
+    def handle(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        month = F.coalesce(F.date_format("committed_at", "yyyy-MM"), F.lit("none"))
+        rows = batch.dropDuplicates(["event_id"]).withColumn("month", month)
+        schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CHANGE_FEED_SCHEMA) + ", month string"
+        months = [row["month"] for row in rows.select("month").distinct().collect()]
+        seen = read_epochs(spark, out_dir, "seen", schema + ", epoch int").where(
+            F.col("month").isin(months) & (F.col("epoch") < epoch)).select("month", "event_id")
+        path = epoch_path(out_dir, "seen", epoch)
+        new = rows.join(seen, ["month", "event_id"], "left_anti").hint("rebalance", "month")
+        new.write.mode("overwrite").partitionBy("month").parquet(path)
+        handler(spark.read.schema(schema).parquet(path).drop("month"), epoch)
+
+    return handle
+
+
 def start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
           trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
     """Run ``handler`` on every non-empty micro-batch, checkpointed at ``checkpoint``."""

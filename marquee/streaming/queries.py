@@ -27,8 +27,8 @@ def _folders(spark, job, out_dir):
 def streaming_change_counts(spark: SparkSession, catalog_dir: str, out_dir: str | None = None) -> DataFrame:
     """Changes, distinct rows and latest commit per entity, counted as the feed streams in."""
     folder, checkpoint = _folders(spark, "streaming_change_counts", out_dir)
-    stream = FS.deduplicated(FS.catalog_feed_stream(spark, catalog_dir))
-    FS.run_to_end(stream, lambda b, e: FS.count_changes(b, e, folder), checkpoint)
+    stream = FS.catalog_feed_stream(spark, catalog_dir)
+    FS.run_to_end(stream, FS.first_deliveries(lambda b, e: FS.count_changes(b, e, folder), folder), checkpoint)
     return FS.change_counts(spark, folder)
 
 
@@ -43,8 +43,8 @@ def streaming_affected_films(spark: SparkSession, catalog_dir: str, out_dir: str
 def streaming_late_change_alerts(spark: SparkSession, catalog_dir: str, out_dir: str | None = None) -> DataFrame:
     """Changes committed after a timestamp cursor would have passed them, flagged in stream."""
     folder, checkpoint = _folders(spark, "streaming_late_change_alerts", out_dir)
-    stream = FS.deduplicated(FS.catalog_feed_stream(spark, catalog_dir))
-    FS.run_to_end(stream, J.late_alerts_handler(folder), checkpoint)
+    stream = FS.catalog_feed_stream(spark, catalog_dir)
+    FS.run_to_end(stream, FS.first_deliveries(J.late_alerts_handler(folder), folder), checkpoint)
     return J.late_alerts(spark, folder)
 
 

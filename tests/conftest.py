@@ -13,11 +13,6 @@ os.environ["TZ"] = "UTC"
 time.tzset()
 
 
-def data_dir(scale: str) -> str:
-    """Folder of one test scale (sf0.001, sf0.01, sf0.1 or odd) under TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession
@@ -39,9 +34,13 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sf001():
+    from oracle import data_dir
+
     return data_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def odd():
+    from oracle import data_dir
+
     return data_dir("odd")

@@ -1,5 +1,9 @@
 """Change-detection jobs against their reference SQL, plus paging properties."""
 
+import datetime as dt
+import os
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,7 +34,7 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql,key", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, scale, name, job, sql, key):
-    from conftest import data_dir
+    from oracle import data_dir
 
     folder = data_dir(scale)
     assert_same(job(spark, folder), sql, folder, key)
@@ -70,3 +74,17 @@ def test_approx_distinct_within_tolerance(spark, sf001):
     assert set(exact) <= set(approx)
     for entity, n in exact.items():
         assert abs(approx[entity] - n) <= 0.02 * n
+
+
+def test_cursors_do_not_depend_on_the_local_time_zone(spark):
+    saved = dt.datetime(2024, 5, 1, 12, tzinfo=dt.timezone.utc)
+    state = spark.createDataFrame([("filmwork", saved, "a", saved)],
+                                  "entity string, cursor_at timestamp, cursor_id string, saved_at timestamp")
+    before = os.environ.get("TZ")
+    try:
+        os.environ["TZ"] = "Europe/Moscow"
+        time.tzset()
+        assert C.latest_cursors(state)["filmwork"].at == saved
+    finally:
+        os.environ["TZ"] = before or "UTC"
+        time.tzset()

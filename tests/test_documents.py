@@ -28,7 +28,7 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql,key", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, scale, name, job, sql, key):
-    from conftest import data_dir
+    from oracle import data_dir
 
     folder = data_dir(scale)
     assert assert_same(job(spark, folder), sql, folder, key) > 0

@@ -1,5 +1,6 @@
 """Streaming jobs: final results over the whole feed, and restarts mid-feed."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -52,10 +53,11 @@ def test_restart_loses_and_repeats_nothing(spark, odd, tmp_path):
     checkpoint = str(tmp_path / "checkpoint")
 
     def run():
-        stream = FS.deduplicated(FS.feed_stream(spark, str(landing), max_files_per_trigger=1))
-        FS.run_to_end(stream, J.late_alerts_handler(out), checkpoint)
-        stream = FS.deduplicated(FS.feed_stream(spark, str(landing), max_files_per_trigger=1))
-        FS.run_to_end(stream, lambda b, e: FS.count_changes(b, e, out + "-counts"), checkpoint + "-counts")
+        stream = FS.feed_stream(spark, str(landing), max_files_per_trigger=1)
+        FS.run_to_end(stream, FS.first_deliveries(J.late_alerts_handler(out), out), checkpoint)
+        stream = FS.feed_stream(spark, str(landing), max_files_per_trigger=1)
+        FS.run_to_end(stream, FS.first_deliveries(lambda b, e: FS.count_changes(b, e, out + "-counts"), out + "-counts"),
+                      checkpoint + "-counts")
 
     for i, path in enumerate(paths):
         for name in os.listdir(path):
@@ -93,8 +95,24 @@ def test_stream_sync_compacting_every_two_batches_keeps_the_index(spark, odd, tm
     for i, path in enumerate(sorted(files)):
         os.link(path, str(landing / f"{i:03d}.parquet"))
     store = IndexStore(spark, str(tmp_path / "store"))
-    stream = FS.deduplicated(FS.feed_stream(spark, str(landing), max_files_per_trigger=1))
+    stream = FS.feed_stream(spark, str(landing), max_files_per_trigger=1)
     handler = J.sync_handler(lambda: read_catalog(spark, odd), store, compact_every=2)
     FS.run_to_end(stream, handler, str(tmp_path / "ck"))
     assert (tmp_path / "store" / "base" / "versions").is_dir()
     assert_same(store.current(), Q.STREAMING_SYNC_SQL, odd, ["index_name", "id"], ["document"])
+
+
+def test_changes_months_out_of_order_count_once(spark, tmp_path):
+    from marquee.schemas import CHANGE_FEED_SCHEMA
+
+    def event(number, day):
+        at = dt.datetime.fromisoformat(day).replace(tzinfo=dt.timezone.utc)
+        return {"event_id": number, "entity": "genre", "id": str(number), "updated_at": at, "committed_at": at}
+
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    batches = [[event(1, "2024-01-05")], [event(2, "2024-06-01")], [event(3, "2024-01-06"), event(1, "2024-01-05")]]
+    for batch in batches:  # the last holds a change that is months late and one delivered months ago
+        spark.createDataFrame(batch, CHANGE_FEED_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        FS.run_to_end(FS.feed_stream(spark, landing), FS.first_deliveries(
+            lambda b, e: FS.count_changes(b, e, out), out), str(tmp_path / "checkpoint"))
+    assert [(r.changes, r.rows_changed) for r in FS.change_counts(spark, out).collect()] == [(3, 3)]

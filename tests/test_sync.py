@@ -26,7 +26,7 @@ BULK_CASES = [
 @pytest.mark.parametrize("name,job,sql,key", BULK_CASES, ids=[c[0] for c in BULK_CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_bulk_matches_reference_sql(spark, scale, name, job, sql, key):
-    from conftest import data_dir
+    from oracle import data_dir
 
     folder = data_dir(scale)
     assert_same(job(spark, folder), sql, folder, key)
@@ -46,7 +46,7 @@ JSON_CASES = [
 @pytest.mark.parametrize("name,job,sql,key,json_cols", JSON_CASES, ids=[c[0] for c in JSON_CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_documents_match_reference_sql(spark, scale, name, job, sql, key, json_cols):
-    from conftest import data_dir
+    from oracle import data_dir
 
     folder = data_dir(scale)
     assert_same(job(spark, folder), sql, folder, key, json_cols)

@@ -14,7 +14,7 @@ from oracle import assert_same
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_tokens_match_reference_sql(spark, scale):
-    from conftest import data_dir
+    from oracle import data_dir
 
     folder = data_dir(scale)
     assert_same(P.tokenize_corpus(spark, folder), P.TOKENIZE_CORPUS_SQL, folder, ["id", "pos"])
@@ -75,7 +75,7 @@ def _brute_terms(spark, folder):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_description_terms_match_brute_force(spark, scale):
-    from conftest import data_dir
+    from oracle import data_dir
 
     folder = data_dir(scale)
     expected = _brute_terms(spark, folder)
