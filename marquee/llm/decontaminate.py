@@ -35,6 +35,11 @@ def split_words(text: str | Column) -> Column:
     return F.array_remove(F.split(spaced, " "), "")
 
 
+#: The words next to place ``at``, at most one window's reach; those before it run backwards.
+BEFORE = f"reverse(slice(words, greatest(at - {SPAN - 2}, 1), least(at, {SPAN - 1})))"
+AFTER = f"slice(words, at + 2, {SPAN - 1})"
+
+
 def fingerprints(benchmark: DataFrame) -> DataFrame:
     """``item_id, word, before, after, need``: the kept words of each item with their surroundings.
 
@@ -48,14 +53,13 @@ def fingerprints(benchmark: DataFrame) -> DataFrame:
     placed = words.withColumn("at", F.explode(kept))
     return placed.select(
         "item_id", F.expr("words[at]").alias("word"),
-        F.expr(f"reverse(slice(words, greatest(at - {SPAN - 2}, 1), least(at, {SPAN - 1})))").alias("before"),
-        F.expr(f"slice(words, at + 2, {SPAN - 1})").alias("after"),
+        F.expr(BEFORE).alias("before"), F.expr(AFTER).alias("after"),
         F.least(F.size("words"), F.lit(SPAN)).alias("need"))
 
 
-def _run(step: int, side: str) -> str:
-    """Equal words in a row from the hit to one side (``step`` -1 or 1)."""
-    same = f"array_position(transform({side}, (w, i) -> coalesce(get(words, at + {step} * (i + 1)) = w, false)), false)"
+def _run(mine: str, side: str) -> str:
+    """Equal words in a row from the hit to one side."""
+    same = f"array_position(transform({side}, (w, i) -> coalesce(get({mine}, i) = w, false)), false)"
     return f"if({same} = 0, size({side}), int({same}) - 1)"
 
 
@@ -67,7 +71,7 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     prints = fingerprints(benchmark)
     blocks = max(1, -(-prints.count() // BLOCK_ROWS))
-    # The array of words stays where it is while its words are looked up; only hits are copied.
+    # The array of words stays where it is while its words are looked up; hits copy a window's reach of it.
     # (A plain posexplode would first test for empty arrays, and split every text twice for that.)
     words = (documents.select("doc_id", F.xxhash64("text").alias("text_key"), split_words("text").alias("words"))
              .select("*", F.posexplode_outer("words").alias("at", "probe")))
@@ -78,7 +82,9 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         part = prints.where(F.pmod(F.xxhash64("word", "item_id"), F.lit(blocks)) == block)
         found = words.join(F.broadcast(part), F.expr(f"probe = word AND ({neighbour})")).select(
             "doc_id", "text_key", F.col("item_id").cast("string").alias("item"), "at", "need",
-            F.expr(_run(-1, "before")).alias("left"), F.expr(_run(1, "after")).alias("right"))
+            "before", "after", F.expr(BEFORE).alias("words_before"), F.expr(AFTER).alias("words_after"))
+        found = found.select("doc_id", "text_key", "item", "at", "need", F.expr(_run("words_before", "before")).alias("left"),
+                             F.expr(_run("words_after", "after")).alias("right"))
         hits = found if hits is None else hits.unionByName(found)
     spanned = F.col("left") + 1 + F.col("right") >= F.col("need")
     span = F.struct((F.col("at") - F.col("left")).alias("first"), (F.col("at") + F.col("right")).alias("last"))
