@@ -16,6 +16,8 @@ an incremental rebuild only touches the rows it needs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,30 +58,36 @@ def _restrict(df: DataFrame, key: str, ids: DataFrame | None) -> DataFrame:
     return df.join(wanted, df[key] == wanted["__id"], "left_semi")
 
 
-def film_link_rows(cat: Catalog, film_ids: DataFrame | None = None) -> DataFrame:
+def film_link_rows(cat: Catalog, film_ids: DataFrame | None = None,
+                   kinds: tuple[str, ...] = FILM_LIST_KINDS) -> DataFrame:
     """Matched links of films as ``(filmwork_id, kind, id, name)``.
 
-    kind is genre, actor, writer or director. Links whose genre or person is
-    missing are dropped; repeated link rows stay repeated.
+    kind is genre, actor, writer or director; only the tables of the wanted
+    kinds are read. Links whose genre or person is missing are dropped;
+    repeated link rows stay repeated.
     """
-    genres = broadcast_if_small(genre_names(cat))
-    genre_links = (_restrict(cat.film_genres, "filmwork_id", film_ids)
-                   .join(genres, "genre_id", "inner")
-                   .select("filmwork_id", F.lit("genre").alias("kind"),
-                           F.col("genre_id").alias("id"), "name"))
-    credit_links = (_restrict(credits(cat), "filmwork_id", film_ids)
-                    .join(person_names(cat), "person_id", "inner")
-                    .select("filmwork_id", "kind", F.col("person_id").alias("id"), "name"))
-    return genre_links.unionByName(credit_links)
-
-
-def film_lists(cat: Catalog, film_ids: DataFrame | None = None) -> DataFrame:
-    """One row per linked film id with its four sorted ``{id, name}`` lists."""
-    links = film_link_rows(cat, film_ids)
+    parts = []
+    if "genre" in kinds:
+        parts.append(_restrict(cat.film_genres, "filmwork_id", film_ids)
+                     .join(broadcast_if_small(genre_names(cat)), "genre_id", "inner")
+                     .select("filmwork_id", F.lit("genre").alias("kind"),
+                             F.col("genre_id").alias("id"), "name"))
+    credit_kinds = tuple(kind for kind in CREDIT_KINDS if kind in kinds)
+    if credit_kinds:
+        parts.append(_restrict(credits(cat, credit_kinds), "filmwork_id", film_ids)
+                     .join(person_names(cat), "person_id", "inner")
+                     .select("filmwork_id", "kind", F.col("person_id").alias("id"), "name"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def film_lists(cat: Catalog, film_ids: DataFrame | None = None,
+               kinds: tuple[str, ...] = FILM_LIST_KINDS) -> DataFrame:
+    """One row per linked film id with a sorted ``{id, name}`` list for each kind."""
+    links = film_link_rows(cat, film_ids, kinds)
     aggs = [
         F.sort_array(F.collect_list(F.when(F.col("kind") == kind, ref("id", "name"))))
         .alias(FILM_LISTS[kind])
-        for kind in FILM_LIST_KINDS
+        for kind in kinds
     ]
     return links.groupBy("filmwork_id").agg(*aggs)
 
@@ -93,7 +101,7 @@ def film_wide(cat: Catalog, film_ids: DataFrame | None = None,
     names. ``lists`` may name a subset of the four lists.
     """
     films = _restrict(cat.film, "id", film_ids)
-    agg = film_lists(cat, film_ids)
+    agg = film_lists(cat, film_ids, tuple(kind for kind, name in FILM_LISTS.items() if name in lists))
     joined = films.join(agg, films["id"] == agg["filmwork_id"], "left")
     cols = [films[c] for c in ("id", "title", "description", "type", "rating")]
     cols += [or_empty(name, empty_refs()).alias(name) for name in FILM_LISTS.values() if name in lists]
@@ -109,56 +117,64 @@ def film_documents(cat: Catalog, film_ids: DataFrame | None = None) -> DataFrame
     return film_wide(cat, film_ids).select(*FILM_DOCUMENT.fieldNames())
 
 
-def person_link_rows(cat: Catalog, person_ids: DataFrame | None = None) -> DataFrame:
+def person_link_rows(cat: Catalog, person_ids: DataFrame | None = None,
+                     roles: bool = True, films: bool = True) -> DataFrame:
     """Roles and credits of persons as ``(person_id, kind, value)``.
 
     kind is role (value: role title, unmatched role ids dropped) or a credit
-    kind (value: film id, whether or not the film exists).
+    kind (value: film id, whether or not the film exists). Tables of links
+    that are not wanted are not read.
     """
-    roles = broadcast_if_small(role_titles(cat))
-    role_links = (_restrict(cat.person_roles, "person_id", person_ids)
-                  .join(roles, "role_id", "inner")
-                  .select("person_id", F.lit("role").alias("kind"), F.col("role_title").alias("value")))
-    credit_links = (_restrict(credits(cat), "person_id", person_ids)
-                    .select("person_id", "kind", F.col("filmwork_id").alias("value")))
-    return role_links.unionByName(credit_links)
-
-
-def person_lists(cat: Catalog, person_ids: DataFrame | None = None) -> DataFrame:
-    """One row per linked person id: roles and the film ids of each credit kind."""
-    links = person_link_rows(cat, person_ids)
-    aggs = [F.sort_array(F.collect_list(F.when(F.col("kind") == "role", F.col("value")))).alias("roles")]
-    aggs += [
-        F.sort_array(F.collect_list(F.when(F.col("kind") == kind, F.col("value")))).alias(name)
-        for kind, name in PERSON_LISTS.items()
-    ]
-    return links.groupBy("person_id").agg(*aggs)
+    parts = []
+    if roles:
+        parts.append(_restrict(cat.person_roles, "person_id", person_ids)
+                     .join(broadcast_if_small(role_titles(cat)), "role_id", "inner")
+                     .select("person_id", F.lit("role").alias("kind"), F.col("role_title").alias("value")))
+    if films:
+        parts.append(_restrict(credits(cat), "person_id", person_ids)
+                     .select("person_id", "kind", F.col("filmwork_id").alias("value")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def person_lists(cat: Catalog, person_ids: DataFrame | None = None,
+                 lists: tuple[str, ...] = ("roles", *PERSON_LISTS.values())) -> DataFrame:
+    """One row per linked person id with the wanted sorted lists.
+
+    ``roles`` and the film ids of each credit kind keep repeats; ``film_ids``
+    holds the distinct films of all kinds, and repeats are dropped before the
+    shuffle.
+    """
+    kind, value = F.col("kind"), F.col("value")
+    collected = {"roles": F.collect_list(F.when(kind == "role", value)),
+                 "film_ids": F.collect_set(F.when(kind != "role", value))}
+    collected |= {name: F.collect_list(F.when(kind == credit, value)) for credit, name in PERSON_LISTS.items()}
+    links = person_link_rows(cat, person_ids, roles="roles" in lists, films=any(name != "roles" for name in lists))
+    return links.groupBy("person_id").agg(*[F.sort_array(collected[name]).alias(name) for name in lists])
 
 
-def person_wide(cat: Catalog, person_ids: DataFrame | None = None) -> DataFrame:
-    """One row per person: name, birth date, updated_at, roles and film ids per credit kind."""
+def person_wide(cat: Catalog, person_ids: DataFrame | None = None,
+                lists: tuple[str, ...] = ("roles", *PERSON_LISTS.values())) -> DataFrame:
+    """One row per person: name, birth date, updated_at and the wanted lists of ``person_lists``."""
     persons = _restrict(cat.person, "id", person_ids)
-    agg = person_lists(cat, person_ids)
+    agg = person_lists(cat, person_ids, lists)
     joined = persons.join(agg, persons["id"] == agg["person_id"], "left")
     return joined.select(
         persons["id"],
         full_name(persons["first_name"], persons["last_name"]).alias("full_name"),
         persons["birth_day"],
         persons["updated_at"],
-        or_empty("roles", empty_strings()).alias("roles"),
-        *[or_empty(name, empty_strings()).alias(name) for name in PERSON_LISTS.values()],
+        *[or_empty(name, empty_strings()).alias(name) for name in lists],
     )
 
 
 def person_documents(cat: Catalog, person_ids: DataFrame | None = None) -> DataFrame:
     """Person document: full name, roles, distinct film ids and ISO birth date."""
-    wide = person_wide(cat, person_ids)
-    film_ids = F.array_sort(F.array_distinct(F.concat(*[F.col(c) for c in PERSON_LISTS.values()])))
+    wide = person_wide(cat, person_ids, lists=("roles", "film_ids"))
     return wide.select(
         "id",
         "full_name",
         "roles",
-        film_ids.alias("film_ids"),
+        "film_ids",
         F.date_format("birth_day", "yyyy-MM-dd").alias("birth_day"),
     ).select(*PERSON_DOCUMENT.fieldNames())
 

@@ -160,9 +160,9 @@ class IndexStore:
          .partitionBy("index_name", "batch_id").parquet(self._path("documents")))
 
     def write_rejects(self, rejects: DataFrame, batch_id: int) -> None:
-        (rejects.select("index_name", "id", "reason", "document", F.lit(batch_id).cast("long").alias("batch_id"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self._path("rejects")))
+        """Write one batch's rejects; a replay replaces them, also when it has none."""
+        rejects.select("index_name", "id", "reason", "document").write.mode("overwrite").parquet(
+            os.path.join(self._path("rejects"), f"batch_id={batch_id}"))
 
     def commit_cursors(self, rows: list[tuple[str, datetime, str | None]], batch_id: int) -> None:
         """Append the new cursors of one batch (written last, after the documents)."""
@@ -171,14 +171,17 @@ class IndexStore:
         self.spark.createDataFrame(data, CURSOR_LOG_SCHEMA).write.mode(
             "append").parquet(self._path("cursors"))
 
+    def _documents(self) -> DataFrame:
+        """All batches as written; the schema is declared because an empty batch leaves no file to infer it from."""
+        return self.spark.read.schema(f"{ROUTED_SCHEMA}, batch_id long").parquet(self._path("documents"))
+
     def batch(self, batch_id: int) -> DataFrame:
         """Documents written by one batch."""
-        docs = self.spark.read.parquet(self._path("documents"))
-        return docs.where(F.col("batch_id") == batch_id).select("index_name", "id", "document")
+        return self._documents().where(F.col("batch_id") == batch_id).select("index_name", "id", "document")
 
     def _versions(self, upto: int | None = None) -> DataFrame:
         """Every stored document version: the compacted base plus later batches."""
-        docs = self.spark.read.parquet(self._path("documents")).select("index_name", "id", "document", "batch_id")
+        docs = self._documents().select("index_name", "id", "document", "batch_id")
         base_version = current_version(self.spark, self._path("base"))
         if base_version is not None:
             through = int(base_version.rsplit("-through-", 1)[1])

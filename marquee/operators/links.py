@@ -31,12 +31,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if rows <= max_rows else df
 
 
-def credits(cat: Catalog) -> DataFrame:
-    """All credits as ``(filmwork_id, person_id, kind)``, kind actor/writer/director."""
+def credits(cat: Catalog, kinds: tuple[str, ...] = CREDIT_KINDS) -> DataFrame:
+    """Credits of the given kinds (actor, writer, director) as ``(filmwork_id, person_id, kind)``."""
     tables = {"actor": cat.film_actors, "writer": cat.film_writers, "director": cat.film_directors}
     parts = [
         tables[kind].select("filmwork_id", "person_id", F.lit(kind).alias("kind"))
-        for kind in CREDIT_KINDS
+        for kind in kinds
     ]
     out = parts[0]
     for part in parts[1:]:

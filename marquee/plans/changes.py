@@ -143,7 +143,7 @@ def film_refresh_set(spark: SparkSession, catalog_dir: str, page_size: int = PAG
     return C.refresh_set(cat, pages)
 
 
-def sync_counts(spark: SparkSession, catalog_dir: str, page_size: int = PAGE_SIZE,
+def sync_counts(spark: SparkSession, catalog_dir: str, page_size: int | None = None,
                 start_from=START_FROM) -> DataFrame:
     """Rows found and documents loaded per entity by one sync cycle."""
     cat, _, pages = _cycle_pages(spark, catalog_dir, page_size, start_from)
@@ -325,7 +325,7 @@ SELECT entity, id, updated_at, CAST(ceil(rnk / {PAGE_SIZE}) AS BIGINT) AS page F
 FILM_REFRESH_SET_SQL = f"""WITH {CURSORS_CTE}
 SELECT id, list_sort(list(DISTINCT via)) AS via FROM reached GROUP BY id"""
 
-SYNC_COUNTS_SQL = f"""WITH {CURSORS_CTE}
+SYNC_COUNTS_SQL = f"""WITH {cursors_cte(None)}
 SELECT e.entity,
     (SELECT count(*) FROM pages p WHERE p.entity = e.entity) AS page_rows,
     CASE WHEN e.entity = 'filmwork' THEN (SELECT count(DISTINCT id) FROM reached)

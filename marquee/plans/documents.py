@@ -57,18 +57,18 @@ def genres_per_film(spark: SparkSession, catalog_dir: str) -> DataFrame:
 
 def roles_per_person(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Every person with the sorted titles of their recorded roles."""
-    return D.person_wide(read_catalog(spark, catalog_dir)).select("id", "roles")
+    return D.person_wide(read_catalog(spark, catalog_dir), lists=("roles",)).select("id", "roles")
 
 
 def films_per_person(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Every person with the film ids of their credits, per credit kind."""
-    wide = D.person_wide(read_catalog(spark, catalog_dir))
-    return wide.select("id", *D.PERSON_LISTS.values())
+    films = tuple(D.PERSON_LISTS.values())
+    return D.person_wide(read_catalog(spark, catalog_dir), lists=films).select("id", *films)
 
 
 def person_film_ids(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Every person with the distinct ids of all films they are credited on."""
-    return D.person_documents(read_catalog(spark, catalog_dir)).select("id", "film_ids")
+    return D.person_wide(read_catalog(spark, catalog_dir), lists=("film_ids",)).select("id", "film_ids")
 
 
 def full_name(spark: SparkSession, catalog_dir: str) -> DataFrame:

@@ -149,16 +149,18 @@ def late_row_resync(spark: SparkSession, catalog_dir: str, lookback: timedelta =
     return store.batch(batch_id)
 
 
-def index_drift_report(spark: SparkSession, catalog_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Documents of the sync job's index that are missing, stale or orphaned
+def index_drift_report(spark: SparkSession, catalog_dir: str, index_dir: str | None = None) -> DataFrame:
+    """Documents of a sync job's index that are missing, stale or orphaned
     compared with a full rebuild of the catalogue.
 
-    The stored index is the one an incremental cycle from the saved cursors
-    writes; everything before the cursors shows up as missing.
+    The index in ``index_dir`` is only read. Without one, the report is on
+    the index that a first cycle from the saved cursors writes; everything
+    before the cursors then shows up as missing.
     """
-    store = _store(spark, "index_drift_report", out_dir)
+    store = _store(spark, "index_drift_report", index_dir)
     cat = read_catalog(spark, catalog_dir)
-    S.sync_cycle(spark, cat, store, read_sync_state(spark, catalog_dir), None, START_FROM)
+    if index_dir is None:
+        S.sync_cycle(spark, cat, store, read_sync_state(spark, catalog_dir), None, START_FROM)
     return index_drift(store.current(), routed_documents(cat))
 
 

@@ -18,7 +18,7 @@ from marquee.functions.columns import full_name
 from marquee.operators.links import credits, existing
 from marquee.schemas import CATALOG_SCHEMAS, ENTITY_TABLES, LINK_TABLES
 from marquee.session import job_folder
-from marquee.sources.catalog import TABLE_FIELDS, Catalog, read_catalog
+from marquee.sources.catalog import Catalog, read_catalog
 
 TOP_PERSONS = 100
 ENTITY_ID_TABLES = ("movies_filmwork", "movies_person", "movies_genre", "movies_role")
@@ -145,15 +145,13 @@ def quarantine(cat: Catalog) -> DataFrame:
 def clean_snapshot(cat: Catalog) -> dict[str, DataFrame]:
     """The catalogue without duplicate ids, with one copy of each link and no dangling link."""
     out = {}
-    for table in TABLE_FIELDS:
+    for table in ENTITY_ID_TABLES:
         df = cat.table(table)
-        if table in ENTITY_ID_TABLES:
-            dup = df.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("id")
-            df = df.join(dup, "id", "left_anti").select(*CATALOG_SCHEMAS[table].fieldNames())
-        else:
-            (left, left_ref), (right, right_ref) = LINK_TABLES[table]
-            df = existing(existing(df.distinct(), left, cat.table(left_ref)), right, cat.table(right_ref))
-        out[table] = df
+        dup = df.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("id")
+        out[table] = df.join(dup, "id", "left_anti").select(*CATALOG_SCHEMAS[table].fieldNames())
+    # Links are checked against the cleaned rows: one to a removed row would dangle.
+    for table, ((left, left_ref), (right, right_ref)) in LINK_TABLES.items():
+        out[table] = existing(existing(cat.table(table).distinct(), left, out[left_ref]), right, out[right_ref])
     return out
 
 

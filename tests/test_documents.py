@@ -34,6 +34,15 @@ def test_matches_reference_sql(spark, scale, name, job, sql, key):
     assert assert_same(job(spark, folder), sql, folder, key) > 0
 
 
+@pytest.mark.parametrize("job,tables", [
+    (P.genres_per_film, {"movies_filmwork", "movies_filmwork_genres", "movies_genre"}),
+    (P.roles_per_person, {"movies_person", "movies_person_roles", "movies_role"}),
+    (P.person_film_ids, {"movies_person", "movies_filmwork_actors", "movies_filmwork_writers", "movies_filmwork_directors"}),
+])
+def test_list_jobs_read_only_their_tables(spark, odd, job, tables):
+    assert {path.split("/")[-1].removesuffix(".parquet") for path in job(spark, odd).inputFiles()} == tables
+
+
 def test_split_list_and_zip_refs(spark):
     from pyspark.sql import functions as F
 

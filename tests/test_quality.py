@@ -1,11 +1,13 @@
 """Quality reports against their reference SQL, and the clean snapshot's rules."""
 
 import os
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from marquee.plans import quality as P
+from marquee.sources.catalog import read_catalog
 from oracle import assert_same
 
 CASES = [
@@ -40,3 +42,10 @@ def test_clean_snapshot_has_no_broken_rows(spark, odd, tmp_path):
     links = clean["movies_filmwork_actors"]
     assert links.count() == links.distinct().count()
     assert links.join(clean["movies_person"], links.person_id == clean["movies_person"].id, "left_anti").count() == 0
+
+
+def test_links_to_removed_rows_go_too(spark, sf001):
+    cat = read_catalog(spark, sf001)
+    film = cat.film_actors.join(cat.film, cat.film.id == cat.film_actors.filmwork_id, "left_semi").first()["filmwork_id"]
+    repeated = replace(cat, film=cat.film.unionByName(cat.film.where(F.col("id") == film)))
+    assert P.clean_snapshot(repeated)["movies_filmwork_actors"].where(F.col("filmwork_id") == film).count() == 0

@@ -1,12 +1,16 @@
 """Bulk responses, routing, full builds and sync cycles."""
 
 import glob
+import io
 import json
 import os
+import urllib.error
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from marquee.operators import bulk as B
 from marquee.operators import sync as S
 from marquee.operators.indexing import IndexStore
 from marquee.plans import bulk as PB
@@ -162,3 +166,43 @@ def test_folder_transport_writes_what_it_acknowledges(tmp_path):
     assert [i["index"]["_id"] for i in response["items"]] == ["g1", "g2"] and not response["errors"]
     files = list((tmp_path / "requests").iterdir())
     assert len(files) == 1 and files[0].read_text(encoding="utf-8") == body
+
+
+def test_late_rows_within_no_lookback_are_none(spark, odd):
+    assert PI.late_row_resync(spark, odd, lookback=timedelta(0)).count() == 0
+
+
+def test_drift_report_only_reads_a_given_index(spark, odd, tmp_path):
+    store = IndexStore(spark, str(tmp_path / "store"))
+    genres = PI.route_documents(spark, odd).where("index_name = 'genre'").orderBy("id").limit(2).collect()
+    stored = [("genre", genres[0]["id"], '{"id": "changed"}'), ("genre", "no such row", "{}"), tuple(genres[1])]
+    store.upsert(spark.createDataFrame(stored, "index_name string, id string, document string"), 1)
+    before = sorted(p for p in (tmp_path / "store").rglob("*"))
+    drift = {(r["index_name"], r["id"]): r["status"] for r in PI.index_drift_report(spark, odd, store.root).collect()}
+    assert drift["genre", genres[0]["id"]] == "stale" and drift["genre", "no such row"] == "orphaned"
+    assert ("genre", genres[1]["id"]) not in drift and "missing" in drift.values()
+    assert sorted(p for p in (tmp_path / "store").rglob("*")) == before
+
+
+def test_errors_given_as_text_count_as_failures(spark):
+    # A made-up response for the test.
+    body = json.dumps({"items": [{"index": {"_index": "genre", "_id": "a", "status": 500, "error": "node left"}},
+                                 {"index": {"_index": "genre", "_id": "b", "status": 400, "error": {"type": "t", "reason": "r"}}},
+                                 {"index": {"_index": "genre", "_id": "c", "status": 201, "error": None}}]})
+    rows = spark.createDataFrame([(1, None, body)], "batch_id long, index_name string, body string").selectExpr("*", "now() AS sent_at")
+    found = [(r["index_name"], r["doc_id"], r["error_type"], r["error_reason"]) for r in B.failed_items(rows).collect()]
+    assert found == [("genre", "a", None, "node left"), ("genre", "b", "t", "r")]
+
+
+@pytest.mark.parametrize("status,calls", [(400, 1), (503, 3)])
+def test_only_temporary_http_errors_are_retried(monkeypatch, status, calls):
+    seen = []
+
+    def refuse(request, timeout):
+        seen.append(request.data)
+        raise urllib.error.HTTPError(request.full_url, status, "refused", {}, io.BytesIO())
+
+    monkeypatch.setattr(B.urllib.request, "urlopen", refuse)
+    with pytest.raises(urllib.error.HTTPError):
+        B.HttpTransport("http://index.invalid", retries=3, backoff=0).send("{}\n")
+    assert len(seen) == calls
