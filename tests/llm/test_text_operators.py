@@ -165,6 +165,19 @@ def test_shared_passages_are_found_with_their_places(documents, empty):
     assert not any(5 in p or 9 in p for p in pairs) and passages.repeated_passages(empty).count() == 0
 
 
+def test_passages_with_other_words_between_are_reported_one_by_one(spark):
+    """Made-up pages with one header and footer, each around words of its own."""
+    def page(i, n):
+        return " ".join([*(f"h{k}" for k in range(60)), *(f"own{i}x{k}" for k in range(n)), *(f"f{k}" for k in range(60))])
+
+    for n, other in ((40, 40), (80, 80), (60, 47)):
+        rows = [(1, page(1, n), ""), (2, page(2, other), "")]
+        found = passages.repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+        (doc,) = {r["doc_id"] for r in found}
+        gap = n if doc == 1 else other
+        assert sorted((r["start_word"], r["end_word"], r["equal_words"]) for r in found) == [(0, 60, 60), (60 + gap, 120 + gap, 60)]
+
+
 def test_quality_model_tells_junk_from_prose():
     good, bad = [prose(i * 30, 70) for i in range(60)], [prose(i * 30, 70).replace(" ", "*** ") for i in range(60)]
     model = quality.train(pa.array(good[:40] + bad[:40]), [1] * 40 + [0] * 40, steps=100)
