@@ -178,6 +178,22 @@ def test_passages_with_other_words_between_are_reported_one_by_one(spark):
         assert sorted((r["start_word"], r["end_word"], r["equal_words"]) for r in found) == [(0, 60, 60), (60 + gap, 120 + gap, 60)]
 
 
+def test_edited_passages_are_found_down_to_the_least_equality(spark):
+    """Made-up passages of 50 words, of which 9 are replaced at random."""
+    rng, rows = np.random.default_rng(5), []
+    for i in range(200):
+        passage = [f"p{i}x{k}" for k in range(50)]
+        edited = list(passage)
+        for k in rng.choice(np.arange(1, 49), 9, replace=False):
+            edited[k] = f"new{i}x{k}"
+        for side, words in enumerate((passage, edited)):
+            around = [[f"own{i}x{side}x{part}x{k}" for k in range(30)] for part in range(2)]
+            rows.append((2 * i + side, " ".join(around[0] + words + around[1]), ""))
+    found = passages.repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert all(r["doc_id"] // 2 == r["other_id"] // 2 and r["equal_words"] == 41 for r in found)
+    assert len({r["doc_id"] // 2 for r in found}) >= 190
+
+
 def test_quality_model_tells_junk_from_prose():
     good, bad = [prose(i * 30, 70) for i in range(60)], [prose(i * 30, 70).replace(" ", "*** ") for i in range(60)]
     model = quality.train(pa.array(good[:40] + bad[:40]), [1] * 40 + [0] * 40, steps=100)
