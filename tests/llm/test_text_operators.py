@@ -194,6 +194,17 @@ def test_edited_passages_are_found_down_to_the_least_equality(spark):
     assert len({r["doc_id"] // 2 for r in found}) >= 190
 
 
+def test_passage_whose_parts_are_common_keeps_a_partner(spark):
+    """Two made-up documents share 60 words; hundreds of others hold 30 of them each."""
+    passage = [f"p{k}" for k in range(60)]
+    rows = [(i, " ".join([f"own{i}x{k}" for k in range(20)] + passage + [f"end{i}x{k}" for k in range(20)]), "") for i in (1, 2)]
+    for i in range(10, 1210):
+        at = 10 * (i % 4)
+        rows.append((i, " ".join([f"own{i}x{k}" for k in range(8)] + passage[at : at + 30] + [f"end{i}x{k}" for k in range(8)]), ""))
+    found = passages.repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [({r["doc_id"], r["other_id"]}, r["start_word"], r["end_word"], r["equal_words"]) for r in found] == [({1, 2}, 20, 80, 60)]
+
+
 def test_quality_model_tells_junk_from_prose():
     good, bad = [prose(i * 30, 70) for i in range(60)], [prose(i * 30, 70).replace(" ", "*** ") for i in range(60)]
     model = quality.train(pa.array(good[:40] + bad[:40]), [1] * 40 + [0] * 40, steps=100)
