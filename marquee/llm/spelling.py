@@ -19,6 +19,7 @@ import math
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,7 +39,7 @@ UPPER_GROUPS = 8
 LOWER_GROUPS = 7
 ALPHABET = [chr(code) for code in (*range(0x61, 0x7B), *range(0xC0, 0x100))]
 #: Words that a trie node holds before it is split by the next count.
-NODE_WORDS = 8
+NODE_WORDS = 24
 
 
 def letter_runs(text: str | Column) -> Column:
@@ -83,44 +84,55 @@ def one_edit_apart(a: str, b: str) -> bool:
     if len(a) > len(b):
         a, b = b, a
     longer = len(b) - len(a)
-    half = len(a) // 2
-    if longer > 1 or a == b or (a[:half] != b[:half] and a[half:] != b[half + longer :]):
+    if longer > 1 or a == b:
         return False
     start = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
     return a[start + 1 - longer :] == b[start + 1 :]
 
 
+class Entry(NamedTuple):
+    """A word in a trie with its first and last letters; one edit leaves either half of a word alone."""
+
+    word: str
+    n: int
+    taken: int
+    counts: list[int]
+    head: str
+    tail: str
+
+
 class CountTrie:
     """Words arranged by their counts of the lower letter groups, one group a level."""
 
     def __init__(self, level: int = 0):
-        self.level, self.words, self.children = level, [], None
+        self.level, self.words = level, []
+        self.children: dict[int, CountTrie] | None = None
 
-    def add(self, counts: bytes, entry: tuple) -> None:
+    def add(self, entry: Entry) -> None:
         node = self
         while node.children is not None:
-            node = node.children.setdefault(counts[node.level], None) or node._grow(counts[node.level])
-        node.words.append((counts, entry))
+            count = entry.counts[node.level]
+            if count not in node.children:
+                node.children[count] = CountTrie(node.level + 1)
+            node = node.children[count]
+        node.words.append(entry)
         if len(node.words) > NODE_WORDS and node.level < LOWER_GROUPS:
             words, node.words, node.children = node.words, [], {}
             for known in words:
-                node.add(*known)
-
-    def _grow(self, count: int) -> CountTrie:
-        self.children[count] = CountTrie(self.level + 1)
-        return self.children[count]
+                node.add(known)
 
-    def within_budget(self, counts: bytes, surplus: int = 1, deficit: int = 1) -> Iterator[tuple]:
-        """Entries whose counts exceed ``counts`` by ``surplus`` letters at most and lack ``deficit`` at most."""
+    def search(self, counts: list[int], surplus: int, deficit: int, found: list[list[Entry]]) -> None:
+        """Add to ``found`` the words whose counts exceed ``counts`` by ``surplus`` at most and lack ``deficit`` at most."""
         if self.children is None:
-            for _, entry in self.words:
-                yield entry
+            found.append(self.words)
             return
-        count = counts[self.level]
-        for there, cost_surplus, cost_deficit in ((count, 0, 0), (count + 1, 1, 0), (count - 1, 0, 1)):
-            child = self.children.get(there)
-            if child is not None and surplus >= cost_surplus and deficit >= cost_deficit:
-                yield from child.within_budget(counts, surplus - cost_surplus, deficit - cost_deficit)
+        count, child = counts[self.level], self.children.get
+        if same := child(count):
+            same.search(counts, surplus, deficit, found)
+        if surplus and (more := child(count + 1)):
+            more.search(counts, 0, deficit, found)
+        if deficit and (less := child(count - 1)):
+            less.search(counts, surplus, 0, found)
 
 
 def _near_words(rows: Iterator[tuple[str, str, int, int]]) -> Iterator[tuple[str, str, int]]:
@@ -128,14 +140,17 @@ def _near_words(rows: Iterator[tuple[str, str, int, int]]) -> Iterator[tuple[str
     trie = CountTrie()
     for _, word, n, taken in rows:
         counts = [0] * LOWER_GROUPS
-        for letter in word:
-            counts[ord(letter) % LOWER_GROUPS] += 1
-        for other, other_n, other_taken in trie.within_budget(counts):
+        for code in word.encode("latin-1"):
+            counts[code % LOWER_GROUPS] += 1
+        half = (len(word) - (taken >= 0)) // 2  # the same for all words of a place
+        head, tail, found = word[:half], word[-half:], []
+        trie.search(counts, 1, 1, found)
+        for other in [entry for words in found for entry in words if entry[4] == head or entry[5] == tail]:
             # Words that lack a letter of the same group here also meet where neither lacks one.
-            if (taken != other_taken or taken < 0) and one_edit_apart(word, other):
-                yield word, other, other_n
-                yield other, word, n
-        trie.add(counts, (word, n, taken))
+            if (taken != other.taken or taken < 0) and one_edit_apart(word, other.word):
+                yield word, other.word, other.n
+                yield other.word, word, n
+        trie.add(Entry(word, n, taken, counts, head, tail))
 
 
 def near_words(words: DataFrame) -> DataFrame:
