@@ -185,7 +185,7 @@ class SentencePieces:
                      for part in zip(*encoded)]
             return pa.StructArray.from_arrays(lists, ["ids", "starts", "ends"])
 
-        # A plan may repeat an expression that it takes for cheap and deterministic; this one is worth a single run.
+        # Taken for deterministic, it would run again for each use of its result.
         return encode.asNondeterministic()(text)
 
     def decode(self, ids: str | Column) -> Column:
