@@ -1,10 +1,4 @@
-"""Search-index tables: routing, versioned upserts and atomic full rebuilds.
-
-Plain Parquet has no ``MERGE``, so upserts are versioned: each sync batch
-writes its documents into its own ``batch_id`` partition (overwritten if the
-batch is replayed), and the current index is the latest batch's document
-per id. A replayed batch therefore changes nothing, and cursors saved only
-after a batch is written make every cycle at-least-once and idempotent.
+"""Search-index documents: routing, checks, atomic full rebuilds and comparison.
 
 Full rebuilds are written to a new version folder; readers take the newest
 committed version, so they see the old or the new table, never a mix.
@@ -18,16 +12,14 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marquee.functions.columns import json_document
 from marquee.operators import documents as D
 from marquee.operators.conform import conform
-from marquee.schemas import DOCUMENT_SCHEMAS, INDEX_MAPPINGS, SYNC_STATE_SCHEMA
+from marquee.schemas import DOCUMENT_SCHEMAS, INDEX_MAPPINGS
 from marquee.session import ScratchTables, list_names, path_exists
 from marquee.sources.catalog import Catalog
 
-CURSOR_LOG_SCHEMA = T.StructType(SYNC_STATE_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
 ROUTED_SCHEMA = "index_name string, id string, document string"
 
 
@@ -113,115 +105,6 @@ def full_build(spark: SparkSession, cat: Catalog, index_name: str, root: str) ->
     return read_published(spark, os.path.join(root, "index"))
 
 
-class IndexStore:
-    """The three index tables of a sync job, its rejects and its cursor log.
-
-    Layout under ``root``: ``documents/index_name=/batch_id=/`` (versioned
-    upserts), ``rejects/batch_id=/`` and ``cursors/`` (appended cursor rows
-    with the batch that committed them).
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
-
-    def _path(self, name: str) -> str:
-        return os.path.join(self.root, name)
-
-    def _exists(self, name: str) -> bool:
-        return path_exists(self.spark, self._path(name))
-
-    def cursor_log(self) -> DataFrame:
-        if not self._exists("cursors"):
-            return self.spark.createDataFrame([], CURSOR_LOG_SCHEMA)
-        return self.spark.read.schema(CURSOR_LOG_SCHEMA).parquet(self._path("cursors"))
-
-    def cursor_rows(self, initial: DataFrame) -> DataFrame:
-        """Saved cursors: the initial sync_state rows plus every committed row."""
-        return initial.select(*SYNC_STATE_SCHEMA.fieldNames()).unionByName(
-            self.cursor_log().select(*SYNC_STATE_SCHEMA.fieldNames()))
-
-    def next_batch_id(self) -> int:
-        """One more than the last finished batch; a crashed batch reuses its id."""
-        ids = self.cursor_log().select("batch_id")
-        if self._exists("batches"):
-            ids = ids.unionByName(self.spark.read.parquet(self._path("batches")).select("batch_id"))
-        last = ids.agg(F.max("batch_id")).first()[0]
-        return (last or 0) + 1
-
-    def mark_batch(self, batch_id: int, kind: str) -> None:
-        """Record a finished batch that commits no cursor (e.g. a re-send)."""
-        self.spark.createDataFrame([(batch_id, kind)], "batch_id long, kind string").write.mode(
-            "append").parquet(self._path("batches"))
-
-    def upsert(self, routed: DataFrame, batch_id: int) -> None:
-        """Write one batch of documents; replaying the batch overwrites it."""
-        (routed.select("index_name", "id", "document", F.lit(batch_id).cast("long").alias("batch_id"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("index_name", "batch_id").parquet(self._path("documents")))
-
-    def write_rejects(self, rejects: DataFrame, batch_id: int) -> None:
-        """Write one batch's rejects; a replay replaces them, also when it has none."""
-        rejects.select("index_name", "id", "reason", "document").write.mode("overwrite").parquet(
-            os.path.join(self._path("rejects"), f"batch_id={batch_id}"))
-
-    def commit_cursors(self, rows: list[tuple[str, datetime, str | None]], batch_id: int) -> None:
-        """Append the new cursors of one batch (written last, after the documents)."""
-        saved = datetime.now(timezone.utc)
-        data = [(entity, at, cid, saved, batch_id) for entity, at, cid in rows]
-        self.spark.createDataFrame(data, CURSOR_LOG_SCHEMA).write.mode(
-            "append").parquet(self._path("cursors"))
-
-    def _documents(self) -> DataFrame:
-        """All batches as written; the schema is declared because an empty batch leaves no file to infer it from."""
-        return self.spark.read.schema(f"{ROUTED_SCHEMA}, batch_id long").parquet(self._path("documents"))
-
-    def batch(self, batch_id: int) -> DataFrame:
-        """Documents written by one batch."""
-        return self._documents().where(F.col("batch_id") == batch_id).select("index_name", "id", "document")
-
-    def _versions(self, upto: int | None = None) -> DataFrame:
-        """Every stored document version: the compacted base plus later batches."""
-        docs = self._documents().select("index_name", "id", "document", "batch_id")
-        base_version = current_version(self.spark, self._path("base"))
-        if base_version is not None:
-            through = int(base_version.rsplit("-through-", 1)[1])
-            base = self.spark.read.parquet(os.path.join(self._path("base"), "versions", base_version))
-            docs = base.select("index_name", "id", "document", "batch_id").unionByName(
-                docs.where(F.col("batch_id") > through))
-        if upto is not None:
-            docs = docs.where(F.col("batch_id") <= upto)
-        return docs
-
-    def current(self) -> DataFrame:
-        """The index contents: the latest document of every ``(index_name, id)``.
-
-        Only the compacted base and the batches written after it are read;
-        batch partitions before the base are pruned.
-        """
-        if not self._exists("documents"):
-            return self.spark.createDataFrame([], ROUTED_SCHEMA)
-        return (self._versions().groupBy("index_name", "id")
-                .agg(F.max_by("document", "batch_id").alias("document"))
-                .select("index_name", "id", "document"))
-
-    def compact(self, through: int | None = None) -> int:
-        """Fold finished batches into a new base table; returns the last batch folded.
-
-        ``through`` defaults to the last batch that committed cursors or was
-        marked finished. Readers switch to the new base atomically; batches
-        written later are merged on top of it.
-        """
-        if through is None:
-            through = self.next_batch_id() - 1
-        if through <= 0 or not self._exists("documents"):
-            return 0
-        latest = (self._versions(upto=through).groupBy("index_name", "id")
-                  .agg(F.max_by(F.struct("document", "batch_id"), "batch_id").alias("v"))
-                  .select("index_name", "id", "v.document", "v.batch_id"))
-        publish_table(self.spark, latest, self._path("base"), tag=f"-through-{through}")
-        return through
-
-
 def index_drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """``(index_name, id, status)``: missing, stale or orphaned stored documents.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marquee.operators import changes as C
 from marquee.plans.documents import FILM_LISTS_CTE, PERSON_LISTS_CTE
 from marquee.operators import documents as D
-from marquee.operators.indexing import IndexStore
+from marquee.operators.store import IndexStore
 from marquee.operators.links import existing
 from marquee.operators.ordering import max_before, sequence_number
 from marquee.operators.sync import sync_cycle

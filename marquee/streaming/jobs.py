@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import changes as C
-from marquee.operators.indexing import IndexStore, checked_documents, routed_documents
+from marquee.operators.indexing import checked_documents, routed_documents
 from marquee.operators.links import existing
 from marquee.operators.ordering import max_before
+from marquee.operators.store import IndexStore
 from marquee.operators.sync import COMPACT_EVERY
 from marquee.schemas import ENTITIES
 from marquee.session import ScratchTables
@@ -127,7 +128,8 @@ def sync_handler(load_catalog: Callable[[], Catalog], store: IndexStore, compact
 
     The batch id is the stream's epoch, so a replayed micro-batch rewrites
     its own documents; feed ids with no catalogue row are skipped. Every
-    ``compact_every`` epochs the store is compacted through that batch.
+    ``compact_every`` epochs the batches before this one are compacted; this one
+    may still be replayed.
     """
     def handle(batch: DataFrame, epoch: int) -> None:
         cat = load_catalog()
@@ -142,6 +144,6 @@ def sync_handler(load_catalog: Callable[[], Catalog], store: IndexStore, compact
             store.write_rejects(checked.where(~F.col("valid")), epoch + 1)
             store.upsert(checked.where(F.col("valid")), epoch + 1)
         if compact_every and (epoch + 1) % compact_every == 0:
-            store.compact(through=epoch + 1)
+            store.compact(through=epoch)
 
     return handle

@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.operators.indexing import IndexStore
+from marquee.operators.store import IndexStore
 from marquee.plans.documents import DOCS_CTE
 from marquee.session import job_folder
 from marquee.sources.catalog import read_catalog

@@ -85,7 +85,7 @@ def test_affected_films_across_batches(spark, odd, tmp_path):
 
 
 def test_stream_sync_compacting_every_two_batches_keeps_the_index(spark, odd, tmp_path):
-    from marquee.operators.indexing import IndexStore
+    from marquee.operators.store import IndexStore
 
     staged = str(tmp_path / "staged")
     _split_feed(spark, odd, staged, 5)
@@ -98,7 +98,7 @@ def test_stream_sync_compacting_every_two_batches_keeps_the_index(spark, odd, tm
     stream = FS.feed_stream(spark, str(landing), max_files_per_trigger=1)
     handler = J.sync_handler(lambda: read_catalog(spark, odd), store, compact_every=2)
     FS.run_to_end(stream, handler, str(tmp_path / "ck"))
-    assert (tmp_path / "store" / "base" / "versions").is_dir()
+    assert (tmp_path / "store" / "manifest" / "versions").is_dir()
     assert_same(store.current(), Q.STREAMING_SYNC_SQL, odd, ["index_name", "id"], ["document"])
 
 
