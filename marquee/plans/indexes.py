@@ -17,7 +17,6 @@ from marquee.operators import changes as C
 from marquee.operators import sync as S
 from marquee.operators.conform import conform
 from marquee.operators.indexing import (
-    IndexStore,
     full_build,
     index_drift,
     merge_by_id,
@@ -25,12 +24,14 @@ from marquee.operators.indexing import (
     read_published,
     routed_documents,
 )
+from marquee.operators.loading import MAX_ROUNDS, Sender, load_documents, through_transport
+from marquee.operators.store import IndexStore
 from marquee.schemas import INDEX_MAPPINGS
 from marquee.plans.changes import cursors_cte
 from marquee.plans.documents import DOCS_CTE
 from marquee.schemas import CATALOG_SCHEMAS
 from marquee.session import job_folder, materialize
-from marquee.sources.catalog import TABLE_FIELDS, read_catalog, read_sync_state
+from marquee.sources.catalog import READERS, TABLE_FIELDS, read_catalog, read_sync_state, sampled_keys, split_points
 
 START_FROM = C.DEFAULT_START
 BACKFILL_PAGE_SIZE = 10_000
@@ -57,27 +58,25 @@ def bulk_ndjson_export(spark: SparkSession, catalog_dir: str, out_dir: str | Non
     return stored
 
 
-def bulk_sink_load(spark: SparkSession, catalog_dir: str, out_dir: str | None = None,
-                   transport=None, max_docs: int = 500) -> DataFrame:
-    """Send every document to the index in bounded chunks, then store the
-    responses and the rejected items.
+def load_with_retries(spark: SparkSession, catalog_dir: str, send: Sender, out_dir: str | None = None,
+                      max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """Load every document through ``send``; refused ones again, lastingly refused ones set aside.
 
-    Without a transport, every action is acknowledged without sending
-    (``AcknowledgingTransport``), which exercises the same encoding, chunking
-    and response handling as a live cluster (``HttpTransport``).
+    Returns one outcome per document, see ``load_documents``.
+    """
+    folder = job_folder(spark, "bulk_load", out_dir)
+    return load_documents(routed_documents(read_catalog(spark, catalog_dir)), send, folder, max_rounds)
+
+
+def bulk_sink_load(spark: SparkSession, catalog_dir: str, transport, out_dir: str | None = None,
+                   max_docs: int = 500, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """Post every document to an index (``HttpTransport``) in requests of at most ``max_docs`` documents.
+
+    The raw responses stay under ``responses/`` of the job folder.
     """
     folder = job_folder(spark, "bulk_sink_load", out_dir)
-    transport = transport or B.AcknowledgingTransport()
-    payloads = B.bulk_payloads(routed_documents(read_catalog(spark, catalog_dir)))
-    B.send_bulk(payloads, transport, max_docs=max_docs).write.mode("overwrite").parquet(
-        os.path.join(folder, "responses"))
-    responses = spark.read.parquet(os.path.join(folder, "responses"))
-    as_bulk = responses.select(
-        (F.col("partition_id").cast("long") * F.lit(1_000_000) + F.col("chunk")).alias("batch_id"),
-        F.lit(None).cast("string").alias("index_name"), F.current_timestamp().alias("sent_at"), "body")
-    B.failed_items(as_bulk).write.mode("overwrite").parquet(os.path.join(folder, "rejects"))
-    return responses.select("partition_id", "chunk", "documents", "bytes",
-                            F.get_json_object("body", "$.errors").cast("boolean").alias("errors"))
+    send = through_transport(transport, os.path.join(folder, "responses"), max_docs)
+    return load_with_retries(spark, catalog_dir, send, folder, max_rounds)
 
 
 def _full_build(spark, catalog_dir, index_name, out_dir):
@@ -223,6 +222,21 @@ def catalog_snapshot_extract(spark: SparkSession, catalog_dir: str, out_dir: str
     return out
 
 
+def extract_key_ranges(spark: SparkSession, catalog_dir: str, n: int = READERS) -> DataFrame:
+    """``n`` key ranges of similar size for every catalogue table, one for each parallel reader.
+
+    ``(table_name, range_no, lower, upper)``: a reader takes the keys from
+    ``lower`` on and below ``upper``; NULL means no bound.
+    """
+    cat = read_catalog(spark, catalog_dir)
+    rows = []
+    for name in TABLE_FIELDS:
+        table = cat.table(name)
+        points = split_points(sampled_keys(table, table.columns[0], n), n)
+        rows += [(name, i + 1, lower, upper) for i, (lower, upper) in enumerate(zip([None, *points], [*points, None]))]
+    return spark.createDataFrame(rows, "table_name string, range_no int, lower string, upper string")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) for the default parameters above.
 

@@ -24,6 +24,12 @@ from marquee.schemas import (
 from marquee.session import path_exists
 
 
+#: Parallel readers of a database table, and sampled keys for each; so many
+#: keep a range from holding twice its share.
+READERS = 64
+KEYS_PER_RANGE = 200
+
+
 @dataclass(frozen=True)
 class Catalog:
     """The nine catalogue tables as DataFrames, named after their role."""
@@ -85,35 +91,56 @@ def read_catalog(spark: SparkSession, root: str, fmt: str = "parquet") -> Catalo
     return Catalog(**{field: read_table(spark, root, name, fmt) for name, field in TABLE_FIELDS.items()})
 
 
+def sampled_keys(table: DataFrame, key: str, n: int) -> list[str]:
+    """About ``n * KEYS_PER_RANGE`` keys of randomly chosen rows; all keys of a smaller table."""
+    share = min(1.0, n * KEYS_PER_RANGE / max(1, table.count()))
+    keys = table.select(key) if share == 1.0 else table.select(key).sample(share, seed=1)
+    return [row[0] for row in keys.collect()]
+
+
+def split_points(keys: list[str], n: int) -> list[str]:
+    """``n - 1`` keys that cut the rows behind sampled ``keys`` into ``n`` similar parts.
+
+    Without keys, all points are the empty text and every part is empty.
+    """
+    ordered = sorted(keys) or [""]
+    return [ordered[i * len(ordered) // n] for i in range(1, n)]
+
+
+def range_predicates(key: str, points: list[str]) -> list[str]:
+    """One SQL condition for each range; together they hold every key once.
+
+    The key column stands alone on its side, so the database finds a range in
+    the key's index.
+    """
+    quoted = ["'" + point.replace("'", "''") + "'" for point in points]
+    lower = [None, *(f"{key} >= {point}" for point in quoted)]
+    upper = [*(f"{key} < {point}" for point in quoted), None]
+    return [" AND ".join(filter(None, bounds)) or "TRUE" for bounds in zip(lower, upper)]
+
+
 def read_catalog_jdbc(
     spark: SparkSession,
     url: str,
     properties: dict[str, str],
-    num_partitions: int = 64,
+    num_partitions: int = READERS,
     fetch_size: int = 10_000,
 ) -> Catalog:
     """Read the catalogue straight from a relational database over JDBC.
 
-    Large tables are split into ``num_partitions`` parallel reads by a hash
-    of their first key column, so no single connection carries a whole
-    table; ids are cast to text on the database side. Columns keep the
-    declared schema's names and types.
+    Every table is cut at sampled keys into ``num_partitions`` ranges that are
+    read in parallel, each through the index of its key. Ids are cast to text
+    on the database side (as uuid columns or text in byte order, they sort
+    alike). Columns keep the declared schema's names and types.
     """
     def read(name: str) -> DataFrame:
         schema = CATALOG_SCHEMAS[name]
         key = schema.fieldNames()[0]
-        cols = ", ".join(
-            f"CAST({c} AS TEXT) AS {c}" if c.endswith("id") else c for c in schema.fieldNames()
-        )
-        query = f"(SELECT {cols} FROM {name}) AS t"
-        # hashtext is 32-bit: widen before abs, which overflows on its
-        # smallest value; cast the key, since ids may be uuid columns.
-        predicates = [
-            f"mod(abs(hashtext(CAST({key} AS TEXT))::bigint), {num_partitions}) = {i}"
-            for i in range(num_partitions)
-        ]
         options = dict(properties, fetchsize=str(fetch_size))
-        df = spark.read.jdbc(url, query, predicates=predicates, properties=options)
+        sample = spark.read.jdbc(url, sample_query(name, key, num_partitions * KEYS_PER_RANGE), properties=options)
+        keys = [row[0] for row in sample.collect()]
+        points = split_points(keys, num_partitions) if keys else []
+        df = spark.read.jdbc(url, name, predicates=range_predicates(key, points), properties=options)
         # try_cast: a value the declared type cannot hold (e.g. a rating
         # typed as free text) becomes NULL instead of failing the whole read.
         return df.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -121,6 +148,11 @@ def read_catalog_jdbc(
     return Catalog(**{field: read(name) for name, field in TABLE_FIELDS.items()})
 
 
+def sample_query(table: str, key: str, rows: int) -> str:
+    """A subquery for the keys of some random rows of a database table."""
+    return f"(SELECT CAST({key} AS TEXT) AS key FROM {table} ORDER BY random() LIMIT {rows}) AS sample"
+
+
 def read_change_feed(spark: SparkSession, root: str) -> DataFrame:
     """The change feed: one row per committed change of a film, person or genre."""
     return spark.read.schema(CHANGE_FEED_SCHEMA).parquet(table_path(spark, root, "change_feed"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import bulk as B
 from marquee.operators import sync as S
-from marquee.operators.indexing import IndexStore
+from marquee.operators.store import IndexStore
 from marquee.plans import bulk as PB
 from marquee.plans import documents as PD
 from marquee.plans import indexes as PI
@@ -117,9 +117,14 @@ def test_ndjson_export_keeps_pairs_together(spark, odd, tmp_path):
 
 @pytest.mark.parametrize("max_docs", [200, 5])
 def test_bulk_sink_sends_every_document_in_bounded_chunks(spark, odd, tmp_path, max_docs):
+    class Accepting:  # a made-up index that takes every document
+        def send(self, body):
+            targets = [json.loads(line)["index"] for line in body.split("\n")[0::2] if line]
+            return json.dumps({"items": [{"index": {**target, "status": 201}} for target in targets]})
+
     out = str(tmp_path / "sink")
-    responses = PI.bulk_sink_load(spark, odd, out_dir=out, max_docs=max_docs)
-    rows = responses.collect()
+    outcomes = PI.bulk_sink_load(spark, odd, Accepting(), out_dir=out, max_docs=max_docs)
+    rows = spark.read.parquet(os.path.join(out, "responses")).collect()
     assert all(r["documents"] <= max_docs for r in rows)
     chunks = {}
     for r in rows:
@@ -127,6 +132,7 @@ def test_bulk_sink_sends_every_document_in_bounded_chunks(spark, odd, tmp_path,
     assert all(sorted(c) == list(range(len(c))) for c in chunks.values())
     sent = sum(r["documents"] for r in rows)
     assert sent == PI.route_documents(spark, odd, out_dir=str(tmp_path / "routed")).count()
+    assert outcomes.where("loaded").count() == sent
     assert spark.read.parquet(os.path.join(out, "rejects")).count() == 0
 
 
@@ -141,7 +147,7 @@ def test_backfill_compacting_every_two_cycles_keeps_the_index(spark, odd, tmp_pa
     cat, state = read_catalog(spark, odd), read_sync_state(spark, odd)
     store = IndexStore(spark, str(tmp_path / "store"))
     assert S.backfill(spark, cat, store, state, page_size=300, compact_every=2) >= 4
-    assert (tmp_path / "store" / "base" / "versions").is_dir()
+    assert (tmp_path / "store" / "manifest" / "versions").is_dir()
     assert_same(store.current(), PI.RESUMABLE_BACKFILL_SQL, odd, ["index_name", "id"], ["document"])
 
 
@@ -156,18 +162,6 @@ def test_compaction_keeps_the_index_contents(spark, odd, tmp_path):
     assert before
 
 
-def test_folder_transport_writes_what_it_acknowledges(tmp_path):
-    from marquee.operators.bulk import FolderTransport
-
-    # Made-up bulk request lines for the test.
-    body = ('{"index":{"_index":"genre","_id":"g1"}}\n{"id":"g1","name":"A","description":null}\n'
-            '{"index":{"_index":"genre","_id":"g2"}}\n{"id":"g2","name":"B","description":"x"}\n')
-    response = json.loads(FolderTransport(str(tmp_path / "requests")).send(body))
-    assert [i["index"]["_id"] for i in response["items"]] == ["g1", "g2"] and not response["errors"]
-    files = list((tmp_path / "requests").iterdir())
-    assert len(files) == 1 and files[0].read_text(encoding="utf-8") == body
-
-
 def test_late_rows_within_no_lookback_are_none(spark, odd):
     assert PI.late_row_resync(spark, odd, lookback=timedelta(0)).count() == 0
 
