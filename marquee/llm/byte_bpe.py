@@ -187,6 +187,11 @@ def _codec(rank_file) -> BytePairCodec:
     return _codecs[rank_file.value[0]]
 
 
+def _id_lists(ids: list[np.ndarray]) -> pa.ListArray:
+    ends = np.concatenate([[0], np.cumsum([len(x) for x in ids], dtype=np.int64)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.uint32), *ids]).astype(np.int32)))
+
+
 class ByteBpe:
     """Column functions for one rank file, read here and sent to the executors once."""
 
@@ -201,14 +206,24 @@ class ByteBpe:
 
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
+            codec = _codec(file)
+            return _id_lists([codec.encode(text.as_py() or "") for text in texts])
+
+        return encode(text)
+
+    def round_trip(self, text: str | Column) -> Column:
+        """``ids`` of a text and the ``bytes`` they stand for, in one pass; null counts as empty."""
+        file = self._file
+
+        @F.arrow_udf("ids array<int>, bytes binary")
+        def encode_and_decode(texts: pa.Array) -> pa.Array:
             codec = _codec(file)
             ids = [codec.encode(text.as_py() or "") for text in texts]
-            ends = np.concatenate([[0], np.cumsum([len(x) for x in ids], dtype=np.int64)]).astype(np.int32)
-            values = np.concatenate([np.zeros(0, np.uint32), *ids]).astype(np.int32)
-            return pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
+            decoded = pa.array([codec.decode(x).tobytes() for x in ids], pa.binary())
+            return pa.StructArray.from_arrays([_id_lists(ids), decoded], ["ids", "bytes"])
 
-        # Taken for deterministic, it would run again for each use of its result.
-        return encode.asNondeterministic()(text)
+        # Taken for deterministic, it could run again for each use of its result.
+        return encode_and_decode.asNondeterministic()(text)
 
     def decode(self, ids: str | Column) -> Column:
         """The bytes that the token ids stand for; null gives null."""
@@ -226,9 +241,8 @@ class ByteBpe:
 def byte_bpe_digests(spark: SparkSession, table_dir: str, rank_path: str | None = None) -> DataFrame:
     """Encode every document and decode it again; token counts and digests of both."""
     bpe = ByteBpe(spark, rank_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    encoded = read_documents(spark, table_dir).select("doc_id", bpe.encode("text").alias("ids"))
-    decoded = encoded.select("doc_id", "ids", bpe.decode("ids").alias("bytes"))
-    return decoded.select(
+    coded = read_documents(spark, table_dir).select("doc_id", bpe.round_trip("text").alias("coded"))
+    return coded.select("doc_id", "coded.*").select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("bytes", 256).alias("decoded_sha256"))

@@ -169,23 +169,26 @@ class SentencePieces:
             content = file.read()
         self._model = spark.sparkContext.broadcast((hash(content), content))
 
-    def encode(self, text: str | Column) -> Column:
+    def encode(self, text: str | Column, decode: bool = False) -> Column:
         """``ids``, ``starts`` and ``ends``: a text's pieces and their spans of original bytes.
 
-        Null counts as empty and gives empty lists.
+        With ``decode``, also ``decoded``: the text that the ids give back. Null
+        counts as empty and gives empty lists.
         """
         model = self._model
 
-        @F.arrow_udf("ids array<int>, starts array<int>, ends array<int>")
+        @F.arrow_udf("ids array<int>, starts array<int>, ends array<int>" + ", decoded string" * decode)
         def encode(texts: pa.Array) -> pa.Array:
             codec = _codec(model)
             encoded = [codec.encode(text.as_py() or "") for text in texts]
             bounds = pa.array(np.cumsum([0] + [len(ids) for ids, _, _ in encoded], dtype=np.int32))
-            lists = [pa.ListArray.from_arrays(bounds, pa.array(np.concatenate([np.zeros(0, np.int32), *part])))
-                     for part in zip(*encoded)]
-            return pa.StructArray.from_arrays(lists, ["ids", "starts", "ends"])
+            parts = zip(*encoded) if encoded else [()] * 3
+            lists = [pa.ListArray.from_arrays(bounds, pa.array(np.concatenate([np.zeros(0, np.int32), *part]))) for part in parts]
+            if decode:
+                lists.append(pa.array([codec.decode(ids) for ids, _, _ in encoded], pa.string()))
+            return pa.StructArray.from_arrays(lists, ["ids", "starts", "ends", "decoded"][: len(lists)])
 
-        # Taken for deterministic, it would run again for each use of its result.
+        # Taken for deterministic, it could run again for each use of its result.
         return encode.asNondeterministic()(text)
 
     def decode(self, ids: str | Column) -> Column:
@@ -203,9 +206,8 @@ class SentencePieces:
 def piece_digests(spark: SparkSession, table_dir: str, model_path: str | None = None) -> DataFrame:
     """Encode every document and decode it again; piece counts and digests of both."""
     pieces = SentencePieces(spark, model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    encoded = read_documents(spark, table_dir).select("doc_id", pieces.encode("text").alias("pieces"))
-    decoded = encoded.select("doc_id", "pieces.ids", pieces.decode("pieces.ids").alias("decoded"))
-    return decoded.select(
+    encoded = read_documents(spark, table_dir).select("doc_id", pieces.encode("text", decode=True).alias("pieces"))
+    return encoded.select("doc_id", "pieces.*").select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
