@@ -5,9 +5,8 @@ Every job writes per-micro-batch output under ``<out>/<part>/epoch=<id>``,
 overwriting that folder, and its checkpoint records which batches are
 committed. A restart therefore replays at most the uncommitted batch, whose
 output is simply rewritten: nothing is lost and nothing is counted twice.
-Repeated deliveries of one change (same event_id) are recognised by comparing
-each batch with the stored changes of the commit months it names, however long
-ago they came, so no change is dropped for being late and no state is held.
+Repeated deliveries of one change (same event_id) are recognised however long
+ago the first one came: the ids seen so far are kept as merged intervals.
 """
 
 from __future__ import annotations
@@ -15,12 +14,12 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee.schemas import CHANGE_FEED_SCHEMA
-from marquee.session import is_file, list_names, path_exists
+from marquee.session import ScratchTables, is_file, list_names, path_exists
 from marquee.sources.catalog import table_path
 
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
@@ -55,9 +54,11 @@ def write_epoch(df: DataFrame, out_dir: str, part: str, epoch: int) -> None:
 def latest_epoch_before(spark: SparkSession, out_dir: str, part: str, epoch: int) -> str | None:
     """Folder of the newest committed ``part`` output from a batch before ``epoch``.
 
-    Only folder names are listed; a folder counts once its ``_SUCCESS``
-    marker exists.
+    Folder names are only listed if the epoch just before wrote none; a folder
+    counts once its ``_SUCCESS`` marker exists.
     """
+    if path_exists(spark, os.path.join(epoch_path(out_dir, part, epoch - 1), "_SUCCESS")):
+        return epoch_path(out_dir, part, epoch - 1)
     found = [int(name[6:]) for name in list_names(spark, os.path.join(out_dir, part))
              if name.startswith("epoch=") and name[6:].isdigit() and int(name[6:]) < epoch]
     for candidate in sorted(found, reverse=True):
@@ -74,26 +75,40 @@ def read_epochs(spark: SparkSession, out_dir: str, part: str, schema: str) -> Da
     return spark.read.schema(schema).parquet(folder)
 
 
+SEEN_SCHEMA = "block bigint, first bigint, last bigint"
+#: Event ids per block. An interval never leaves its block, so a complete block is one row.
+BLOCK_EVENTS = 1 << 20
+
+
+def merged_intervals(intervals: DataFrame) -> DataFrame:
+    """``(block, first, last)`` intervals of event ids, with touching and overlapping ones joined."""
+    in_order = Window.partitionBy("block").orderBy("first", "last")
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("first") > reached + 1, F.lit(True)).cast("int")
+    numbered = intervals.withColumn("opens", opens).withColumn(
+        "run", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return numbered.groupBy("block", "run").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("run")
+
+
 def first_deliveries(handler: Callable[[DataFrame, int], None], out_dir: str) -> Callable[[DataFrame, int], None]:
     """Wrap a batch handler so that it sees every change (event_id) once.
 
-    The new changes of each batch are stored by commit month under
-    ``<out_dir>/seen``; a repeated delivery is the same row, so only the months
-    that a batch names have to be read again. A replayed batch ignores what
-    it stored itself.
+    Event ids are sequence numbers, so the ids seen so far merge into a few
+    intervals. Each batch reads those that the last one left under
+    ``<out_dir>/seen`` and writes them again with its own ids; a replayed batch
+    starts from the same intervals as before.
     """
     def handle(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        month = F.coalesce(F.date_format("committed_at", "yyyy-MM"), F.lit("none"))
-        rows = batch.dropDuplicates(["event_id"]).withColumn("month", month)
-        schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CHANGE_FEED_SCHEMA) + ", month string"
-        months = [row["month"] for row in rows.select("month").distinct().collect()]
-        seen = read_epochs(spark, out_dir, "seen", schema + ", epoch int").where(
-            F.col("month").isin(months) & (F.col("epoch") < epoch)).select("month", "event_id")
-        path = epoch_path(out_dir, "seen", epoch)
-        new = rows.join(seen, ["month", "event_id"], "left_anti").hint("rebalance", "month")
-        new.write.mode("overwrite").partitionBy("month").parquet(path)
-        handler(spark.read.schema(schema).parquet(path).drop("month"), epoch)
+        last = latest_epoch_before(spark, out_dir, "seen", epoch)
+        seen = spark.read.schema(SEEN_SCHEMA).parquet(last) if last else spark.createDataFrame([], SEEN_SCHEMA)
+        rows = batch.dropDuplicates(["event_id"]).withColumn("block", F.floor(F.col("event_id") / BLOCK_EVENTS))
+        known = (rows["block"] == seen["block"]) & rows["event_id"].between(seen["first"], seen["last"])
+        with ScratchTables(spark, "first-deliveries") as scratch:
+            new = scratch.materialize(rows.join(seen, known, "left_anti"), "new")
+            added = new.select("block", F.col("event_id").alias("first"), F.col("event_id").alias("last"))
+            write_epoch(merged_intervals(seen.unionByName(added.where("first IS NOT NULL"))), out_dir, "seen", epoch)
+            handler(new.drop("block"), epoch)
 
     return handle
 
