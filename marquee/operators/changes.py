@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import after_cursor, from_micros, in_range, utc
-from marquee.operators.links import credits, existing
+from marquee.operators.links import credits, existing, links_of
 from marquee.schemas import ENTITIES
 from marquee.sources.catalog import Catalog
 
@@ -114,13 +114,13 @@ def changed_since(cat: Catalog, lo, hi=None) -> DataFrame:
 
 def films_of_persons(cat: Catalog, person_ids: DataFrame) -> DataFrame:
     """Distinct ids of existing films crediting any of the persons (any kind)."""
-    linked = existing(credits(cat), "person_id", person_ids)
+    linked = links_of(cat, "credits", "person_id", person_ids)
     return existing(linked.select(F.col("filmwork_id").alias("id")).distinct(), "id", cat.film)
 
 
 def films_of_genres(cat: Catalog, genre_ids: DataFrame) -> DataFrame:
     """Distinct ids of existing films tagged with any of the genres."""
-    linked = existing(cat.film_genres, "genre_id", genre_ids)
+    linked = links_of(cat, "film_genres", "genre_id", genre_ids)
     return existing(linked.select(F.col("filmwork_id").alias("id")).distinct(), "id", cat.film)
 
 

@@ -33,8 +33,8 @@ from marquee.functions.columns import (
 )
 from marquee.operators.links import (
     broadcast_if_small,
-    credits,
     genre_names,
+    links_of,
     person_names,
     role_titles,
 )
@@ -68,13 +68,13 @@ def film_link_rows(cat: Catalog, film_ids: DataFrame | None = None,
     """
     parts = []
     if "genre" in kinds:
-        parts.append(_restrict(cat.film_genres, "filmwork_id", film_ids)
+        parts.append(links_of(cat, "film_genres", "filmwork_id", film_ids)
                      .join(broadcast_if_small(genre_names(cat)), "genre_id", "inner")
                      .select("filmwork_id", F.lit("genre").alias("kind"),
                              F.col("genre_id").alias("id"), "name"))
     credit_kinds = tuple(kind for kind in CREDIT_KINDS if kind in kinds)
     if credit_kinds:
-        parts.append(_restrict(credits(cat, credit_kinds), "filmwork_id", film_ids)
+        parts.append(links_of(cat, "credits", "filmwork_id", film_ids, credit_kinds)
                      .join(person_names(cat), "person_id", "inner")
                      .select("filmwork_id", "kind", F.col("person_id").alias("id"), "name"))
     return reduce(DataFrame.unionByName, parts)
@@ -127,11 +127,11 @@ def person_link_rows(cat: Catalog, person_ids: DataFrame | None = None,
     """
     parts = []
     if roles:
-        parts.append(_restrict(cat.person_roles, "person_id", person_ids)
+        parts.append(links_of(cat, "person_roles", "person_id", person_ids)
                      .join(broadcast_if_small(role_titles(cat)), "role_id", "inner")
                      .select("person_id", F.lit("role").alias("kind"), F.col("role_title").alias("value")))
     if films:
-        parts.append(_restrict(credits(cat), "person_id", person_ids)
+        parts.append(links_of(cat, "credits", "person_id", person_ids)
                      .select("person_id", "kind", F.col("filmwork_id").alias("value")))
     return reduce(DataFrame.unionByName, parts)
 

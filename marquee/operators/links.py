@@ -10,16 +10,27 @@ tenth of all films.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import os
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import full_name
 from marquee.schemas import CREDIT_KINDS
+from marquee.session import list_names
 from marquee.sources.catalog import Catalog
 
 # Dimension tables up to this many rows are broadcast to every task.
 BROADCAST_MAX_ROWS = 200_000
 
+# Buckets of a stored link table, and the keys that each table is looked up by.
+LINK_BUCKETS = 256
+LINK_KEYS = {
+    "credits": ("person_id", "filmwork_id"),
+    "film_genres": ("genre_id", "filmwork_id"),
+    "person_roles": ("person_id",),
+}
+
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when a bounded count proves it small.
@@ -64,6 +75,47 @@ def existing(df: DataFrame, key: str, table: DataFrame, table_key: str = "id") -
     return df.join(ids, df[key] == ids["__key"], "left_semi")
 
 
+def link_table(cat: Catalog, name: str, kinds: tuple[str, ...] = CREDIT_KINDS) -> DataFrame:
+    """A link table by its name in ``LINK_KEYS``; ``credits`` holds the credits of all wanted kinds."""
+    return credits(cat, kinds) if name == "credits" else getattr(cat, name)
+
+
+def links_of(cat: Catalog, name: str, key: str, ids: DataFrame | None,
+             kinds: tuple[str, ...] = CREDIT_KINDS) -> DataFrame:
+    """The rows of a link table whose ``key`` is in the id set (all rows when it is None).
+
+    A snapshot with link buckets opens only the buckets that the ids fall
+    into, and sends a small id set to every task, so no link is shuffled.
+    """
+    if ids is None or cat.link_buckets is None:
+        table = link_table(cat, name, kinds)
+        return table if ids is None else existing(table, key, ids)
+    spark, path = ids.sparkSession, link_bucket_path(cat.link_buckets, name, key)
+    wanted = {f"bucket={row[0]}" for row in ids.select(bucket_of("id")).distinct().collect()}  # LINK_BUCKETS rows at most
+    folders = [os.path.join(path, bucket) for bucket in sorted(wanted.intersection(list_names(spark, path)))]
+    schema = link_table(cat, name).schema
+    table = spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+    if name == "credits":
+        table = table.where(F.col("kind").isin(*kinds))
+    return existing(table, key, broadcast_if_small(ids.select("id")))
+
+
+def write_link_buckets(cat: Catalog, folder: str) -> None:
+    """Store every link table once for each key that it is looked up by, in buckets of that key."""
+    for name, keys in LINK_KEYS.items():
+        for key in keys:
+            (link_table(cat, name).withColumn("bucket", bucket_of(key)).hint("rebalance", "bucket")
+             .write.mode("overwrite").partitionBy("bucket").parquet(link_bucket_path(folder, name, key)))
+
+
+def link_bucket_path(folder: str, name: str, key: str) -> str:
+    return os.path.join(folder, f"{name}_by_{key}")
+
+
+def bucket_of(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(LINK_BUCKETS)).cast("int")
+
+
 def film_person_links(cat: Catalog) -> DataFrame:
     """Every credit of an existing film with the credited person's name.
 

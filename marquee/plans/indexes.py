@@ -24,6 +24,7 @@ from marquee.operators.indexing import (
     read_published,
     routed_documents,
 )
+from marquee.operators.links import write_link_buckets
 from marquee.operators.loading import MAX_ROUNDS, Sender, load_documents, through_transport
 from marquee.operators.store import IndexStore
 from marquee.schemas import INDEX_MAPPINGS
@@ -31,7 +32,15 @@ from marquee.plans.changes import cursors_cte
 from marquee.plans.documents import DOCS_CTE
 from marquee.schemas import CATALOG_SCHEMAS
 from marquee.session import job_folder, materialize
-from marquee.sources.catalog import READERS, TABLE_FIELDS, read_catalog, read_sync_state, sampled_keys, split_points
+from marquee.sources.catalog import (
+    LINK_BUCKET_FOLDER,
+    READERS,
+    TABLE_FIELDS,
+    read_catalog,
+    read_sync_state,
+    sampled_keys,
+    split_points,
+)
 
 START_FROM = C.DEFAULT_START
 BACKFILL_PAGE_SIZE = 10_000
@@ -192,7 +201,8 @@ def upsert_index(spark: SparkSession, current: DataFrame, batch: DataFrame, out_
 
 def snapshot_catalog(spark: SparkSession, source, folder: str) -> None:
     """Write the catalogue as a Parquet snapshot: entity tables partitioned
-    by change month, link tables spread by their first key."""
+    by change month, link tables spread by their first key and, for lookups of
+    few ids, once more in buckets of each key."""
     for name, field in TABLE_FIELDS.items():
         df = getattr(source, field)
         writer = df.write.mode("overwrite")
@@ -203,6 +213,7 @@ def snapshot_catalog(spark: SparkSession, source, folder: str) -> None:
             key = CATALOG_SCHEMAS[name].fieldNames()[0]
             writer = df.repartition(key).write.mode("overwrite")
         writer.parquet(os.path.join(folder, name))
+    write_link_buckets(source, os.path.join(folder, LINK_BUCKET_FOLDER))
 
 
 def catalog_snapshot_extract(spark: SparkSession, catalog_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -43,6 +43,8 @@ class Catalog:
     film_actors: DataFrame
     film_writers: DataFrame
     film_directors: DataFrame
+    #: Folder of the link tables in buckets of their keys, if the snapshot has them.
+    link_buckets: str | None = None
 
     def table(self, name: str) -> DataFrame:
         """Return a table by its relational name, e.g. ``movies_person``."""
@@ -52,6 +54,8 @@ class Catalog:
         """Return a copy with some tables swapped, e.g. a filtered film table."""
         current = {f.name: getattr(self, f.name) for f in fields(self)}
         current.update(tables)
+        if LINK_FIELDS & tables.keys():
+            current["link_buckets"] = None  # they hold the links before the change
         return Catalog(**current)
 
 
@@ -69,6 +73,10 @@ TABLE_FIELDS: dict[str, str] = {
 }
 
 
+LINK_FIELDS = {"person_roles", "film_genres", "film_actors", "film_writers", "film_directors"}
+LINK_BUCKET_FOLDER = "link_buckets"
+
+
 def table_path(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> str:
     """Path of one table under a snapshot folder: ``<root>/<name>.<fmt>``.
 
@@ -88,7 +96,9 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
 
 def read_catalog(spark: SparkSession, root: str, fmt: str = "parquet") -> Catalog:
     """Read the nine catalogue tables of a snapshot folder with declared schemas."""
-    return Catalog(**{field: read_table(spark, root, name, fmt) for name, field in TABLE_FIELDS.items()})
+    buckets = os.path.join(root, LINK_BUCKET_FOLDER)
+    return Catalog(**{field: read_table(spark, root, name, fmt) for name, field in TABLE_FIELDS.items()},
+                   link_buckets=buckets if path_exists(spark, buckets) else None)
 
 
 def sampled_keys(table: DataFrame, key: str, n: int) -> list[str]:
