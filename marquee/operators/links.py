@@ -24,7 +24,7 @@ from marquee.sources.catalog import Catalog
 BROADCAST_MAX_ROWS = 200_000
 
 # Buckets of a stored link table, and the keys that each table is looked up by.
-LINK_BUCKETS = 256
+LINK_BUCKETS = 64
 LINK_KEYS = {
     "credits": ("person_id", "filmwork_id"),
     "film_genres": ("genre_id", "filmwork_id"),

@@ -27,8 +27,8 @@ def test_few_persons_open_only_their_buckets(spark, odd, snapshot):
     linked = links_of(snapshot, "credits", "person_id", persons)
     opened = {re.search(r"bucket=(\d+)", path)[1] for path in linked.inputFiles() if "bucket=" in path}
     plan = linked._jdf.queryExecution().executedPlan().toString()
-    assert snapshot.link_buckets and LINK_BUCKETS > 100
-    assert 0 < len(opened) <= 10
+    assert snapshot.link_buckets
+    assert 0 < len(opened) <= 10 < LINK_BUCKETS
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
     assert rows(C.films_of_persons(snapshot, persons)) == rows(C.films_of_persons(read_catalog(spark, odd), persons))
 
