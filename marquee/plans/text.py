@@ -19,6 +19,9 @@ from marquee.functions.text import TOKEN_PATTERN
 from marquee.sources.catalog import read_catalog
 
 TOP_TERMS = 10
+SUGGESTIONS = 10
+LONGEST_PREFIX = 20
+OUTER_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
 FREQUENT_DF = 1000
 # Relative error of the document-frequency sketch (5% is the target).
 DF_SKETCH_RSD = 0.01
@@ -100,6 +103,22 @@ def title_keyword_terms(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return film.where(F.col("title").isNotNull()).groupBy("title").agg(F.count(F.lit(1)).alias("films"))
 
 
+def title_autocomplete(spark: SparkSession, catalog_dir: str, longest: int = LONGEST_PREFIX,
+                       top: int = SUGGESTIONS) -> DataFrame:
+    """The best rated films for every beginning of a title, to suggest while it is typed.
+
+    Titles are compared in lower case without white space at either end.
+    ``(prefix, rank, id, title)`` for prefixes of up to ``longest`` characters.
+    """
+    title = F.lower(F.regexp_replace("title", OUTER_SPACE, ""))
+    films = read_catalog(spark, catalog_dir).film.select("id", "title", "rating", title.alias("search")).where("search <> ''")
+    lengths = F.sequence(F.lit(1), F.least(F.lit(longest), F.length("search")))
+    prefixes = films.select("id", "title", F.nanvl("rating", F.lit(None)).alias("rating"), "search", F.explode(lengths).alias("n"))
+    prefixes = prefixes.select(F.substring("search", F.lit(1), F.col("n")).alias("prefix"), "id", "title", "rating")
+    ranked = top_per_group(prefixes, "prefix", [F.col("rating").desc_nulls_last(), F.col("id").asc()], top, salt_col="id")
+    return ranked.select("prefix", F.col("rank").cast("int").alias("rank"), "id", "title")
+
+
 def document_terms(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """The term table of all three indexes, each field analysed as declared:
     ``(index_name, id, field, term, tf)``."""
@@ -123,3 +142,19 @@ SELECT id, CAST(generate_subscripts(tokens, 1) - 1 AS INTEGER) AS pos, unnest(to
 
 TITLE_KEYWORD_TERMS_SQL = """
 SELECT title, count(*) AS films FROM movies_filmwork WHERE title IS NOT NULL GROUP BY title"""
+
+TITLE_AUTOCOMPLETE_SQL = f"""
+WITH films AS (
+    SELECT id, title, CASE WHEN isnan(rating) THEN NULL ELSE rating END AS rating,
+        lower(regexp_replace(title, '{OUTER_SPACE}', '', 'g')) AS search
+    FROM movies_filmwork
+),
+prefixes AS (
+    SELECT DISTINCT id, title, rating, substring(search, 1, n) AS prefix
+    FROM films, (SELECT unnest(range(1, {LONGEST_PREFIX + 1})) AS n) WHERE n <= length(search)
+),
+ranked AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY prefix ORDER BY rating DESC NULLS LAST, id) AS INTEGER) AS rank
+    FROM prefixes
+)
+SELECT prefix, rank, id, title FROM ranked WHERE rank <= {SUGGESTIONS}"""
