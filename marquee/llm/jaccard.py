@@ -209,9 +209,10 @@ def _verify(threshold: float):
 
 
 def similar_texts(documents: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
-    """``doc_id, text_key, class_id, n_links`` for every row of ``documents``.
+    """``doc_id, text_key, class_id, n_links, class_key`` for every row of ``documents``.
 
-    ``class_id`` is the least id among all documents connected by links, and
+    ``class_id`` is the least id among all documents connected by links (null
+    if none has an id), ``class_key`` a key of the class that is never null, and
     ``n_links`` the number of other documents at least ``threshold`` alike,
     copies included. A text without words is alone in its class. Rows with
     equal id and text get the same result.
@@ -251,7 +252,8 @@ def similar_texts(documents: DataFrame, threshold: float = THRESHOLD, recall: fl
     named = known.join(known.groupBy("root").agg(F.min("first_id").alias("class_id")), "root")
     return signed.join(named, "set_key", "left").select(
         "doc_id", "text_key", F.coalesce("class_id", "doc_id").alias("class_id"),
-        (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"))
+        (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
+        F.coalesce("root", F.xxhash64("doc_id", "text_key")).alias("class_key"))
 
 
 def similarity_classes(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -260,9 +262,23 @@ def similarity_classes(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, documents: DataFrame, table_dir: str) -> DataFrame:
-    """The document with the least id of each class, with all its columns."""
-    gone = (similar_texts(documents).where("doc_id > class_id")
-            .select(F.col("doc_id").alias("gone_id"), F.col("text_key").alias("gone_key")).distinct())
+    """One row of each class of near copies, with all its columns.
+
+    The least id stays, a null id only if the class has no other. Of rows with
+    equal id and text any one stays. Texts without words are not copies.
+    """
+    linked = materialize(similar_texts(documents).where("n_links > 0").groupBy(
+        "class_key", F.col("doc_id").alias("copy_id"), F.col("text_key").alias("copy_key")).agg(
+        F.count("*").alias("times")), "linked")
+    place = F.struct(F.col("copy_id").isNull(), "copy_id", "copy_key")
+    least = linked.groupBy("class_key").agg(F.min(place).alias("least"))
+    judged = linked.join(least, "class_key").withColumn("stays", place == F.col("least"))
     key = free_name(documents, "text_key")
     keyed = documents.withColumn(key, F.xxhash64("text"))
-    return keyed.join(gone, (keyed.doc_id == gone.gone_id) & (keyed[key] == gone.gone_key), "left_anti").drop(key)
+
+    def rows_of(places: DataFrame, how: str) -> DataFrame:
+        return keyed.join(places, keyed.doc_id.eqNullSafe(places.copy_id) & (keyed[key] == places.copy_key), how)
+
+    single = rows_of(judged.where("NOT stays OR times > 1"), "left_anti")
+    repeated = rows_of(judged.where("stays AND times > 1"), "left_semi").dropDuplicates(["doc_id", key])
+    return single.unionByName(repeated).drop(key)

@@ -226,3 +226,40 @@ def test_identity_swaps_hardly_change_a_regularised_score():
 
     assert gap(20.0) < 0.5 * gap(0.0)
     assert hashlib.sha256(toxicity.score_texts(pa.array(["", None]), toxicity.train(texts, targets)).tobytes())
+
+
+def copied_by_brute_force(rows, min_bytes):
+    """Lines of every run of ``min_bytes`` that has an equal one earlier, apart from it."""
+    seen, copied = {}, {}
+    texts = {i: t.split("\n") for i, t in rows}
+    for doc_id in sorted(texts):
+        held = texts[doc_id]
+        for start in range(len(held)):
+            for end in range(start + 1, len(held) + 1):
+                run = tuple(held[start:end])
+                if len("\n".join(run).encode()) + 1 < min_bytes:
+                    continue
+                first = seen.setdefault(run, (doc_id, start))
+                if first[0] != doc_id or first[1] + len(run) <= start:
+                    copied.setdefault(doc_id, set()).update(range(start, end))
+    return copied
+
+
+def test_copied_runs_of_every_length_match_brute_force(spark):
+    random = np.random.default_rng(11)
+    pool = ["", "é", "ab", "twelve bytes", "a line of twenty byt", "this line has exactly thirty b", "x" * 49, "y" * 60]
+    rows = [(i, "\n".join(random.choice(pool + [f"own {i}"] * 3, random.integers(1, 14)))) for i in range(250)]
+    rows += [(900, "\n".join(["this line has exactly thirty b"] * 3)), (901, "\n" * 200)]  # runs that overlap themselves
+    found = lines.copied_lines(spark.createDataFrame(rows + rows[:20], "doc_id bigint, text string").repartition(5)).collect()
+    assert all(len(r["copied"]) == len(set(r["copied"])) for r in found)
+    assert {r["doc_id"]: set(r["copied"]) for r in found} == copied_by_brute_force(rows, lines.MIN_BYTES)
+
+
+def test_one_row_of_each_class_of_near_copies_stays(spark, documents, empty):
+    rows = [(None, prose(100, 90)), (None, prose(100, 90)), (3, prose(300, 90)), (3, prose(300, 90)), (None, prose(300, 90)),
+            (4, prose(300, 89)), (5, prose(700, 90)), (6, ""), (6, ""), (7, None), (None, prose(1500, 70))]
+    table = spark.createDataFrame([(i, t, "clash") for i, t in rows], SCHEMA).repartition(4)
+    kept = [(r["doc_id"], r["text"]) for r in jaccard.drop_near_copies(spark, table, "").collect()]
+    expected = [rows[0], rows[2], rows[6], rows[7], rows[8], rows[9], rows[10]]
+    assert sorted(kept, key=repr) == sorted(expected, key=repr)
+    assert jaccard.drop_near_copies(spark, empty, "").count() == 0
