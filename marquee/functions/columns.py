@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from marquee.schemas import REFS, STRINGS
 
+#: White space at either end of a text, of any kind.
+OUTER_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
+
 
 def full_name(first: Column | str, last: Column | str) -> Column:
     """First name, one space, last name, as stored; NULL if either is NULL.
@@ -23,6 +26,11 @@ def full_name(first: Column | str, last: Column | str) -> Column:
                     F.col(last) if isinstance(last, str) else last)
 
 
+def search_text(col: Column | str) -> Column:
+    """A text as it is compared with others: lower case, without white space at either end."""
+    return F.lower(F.regexp_replace(col, OUTER_SPACE, ""))
+
+
 def ref(id_col: Column | str, name_col: Column | str) -> Column:
     """One embedded reference ``{id, name}``."""
     return F.struct(F.col(id_col).alias("id") if isinstance(id_col, str) else id_col.alias("id"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.columns import full_name
+from marquee.functions.columns import OUTER_SPACE, full_name, search_text
 from marquee.operators import documents as D
 from marquee.operators import text as X
 from marquee.operators.links import existing
@@ -21,7 +21,6 @@ from marquee.sources.catalog import read_catalog
 TOP_TERMS = 10
 SUGGESTIONS = 10
 LONGEST_PREFIX = 20
-OUTER_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
 FREQUENT_DF = 1000
 # Relative error of the document-frequency sketch (5% is the target).
 DF_SKETCH_RSD = 0.01
@@ -110,8 +109,8 @@ def title_autocomplete(spark: SparkSession, catalog_dir: str, longest: int = LON
     Titles are compared in lower case without white space at either end.
     ``(prefix, rank, id, title)`` for prefixes of up to ``longest`` characters.
     """
-    title = F.lower(F.regexp_replace("title", OUTER_SPACE, ""))
-    films = read_catalog(spark, catalog_dir).film.select("id", "title", "rating", title.alias("search")).where("search <> ''")
+    film = read_catalog(spark, catalog_dir).film
+    films = film.select("id", "title", "rating", search_text("title").alias("search")).where("search <> ''")
     lengths = F.sequence(F.lit(1), F.least(F.lit(longest), F.length("search")))
     prefixes = films.select("id", "title", F.nanvl("rating", F.lit(None)).alias("rating"), "search", F.explode(lengths).alias("n"))
     prefixes = prefixes.select(F.substring("search", F.lit(1), F.col("n")).alias("prefix"), "id", "title", "rating")
