@@ -14,6 +14,7 @@ whole, on any storage it can write to.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
@@ -92,23 +93,47 @@ PLAIN_WORD = re.compile(r"[!-~À-ÖØ-öø-ÿ]+").fullmatch
 PLAIN_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+").findall
 
 
+#: What a tokenizer file must declare for words to be encoded apart: lower case, white space dropped, the split above.
+WORD_RULES = {
+    "normalizer": {"type": "Sequence", "normalizers": [
+        {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    "pre_tokenizer": {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+         "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]},
+    "truncation": None,
+    "padding": None,
+}
+
+
+def splits_words(tokenizer_json: str) -> bool:
+    """Whether a tokenizer file declares exactly ``WORD_RULES`` and has no ordinary added tokens."""
+    declared = json.loads(tokenizer_json)
+    return (all(declared.get(name) == rule for name, rule in WORD_RULES.items())
+            and declared["model"]["type"] == "BPE" and all(token["special"] for token in declared.get("added_tokens", [])))
+
+
 class WordEncoder(dict):
-    """Encodes texts with a word-level BPE tokenizer of the tokenizers library.
+    """Encodes texts with a tokenizer of the tokenizers library.
 
-    Such a tokenizer never joins anything across white space, so a word has
-    the same ids in every text, and words repeat. New plain words go straight
+    One that follows ``WORD_RULES`` never joins anything across white space,
+    so a word has the same ids in every text, and words repeat. New plain words go straight
     to the library's BPE model, piece by piece; all others take the
-    tokenizer's whole way. Both memories are emptied when full.
+    tokenizer's whole way. Both memories are emptied when full. With any other
+    tokenizer, the library encodes each text as a whole.
     """
 
     def __init__(self, tokenizer_json: str):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self._merge = self._tokenizer.model.tokenize
+        self._by_word = splits_words(tokenizer_json)
         self._pieces: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""
+        if not self._by_word:
+            return self._whole(text)
         words = text.encode().split()  # at ASCII white space
         if len(words) < 2:
             return self[words[0]] if words else b""
@@ -119,12 +144,15 @@ class WordEncoder(dict):
         if PLAIN_WORD(text):
             found = b"".join([self._pieces.get(piece) or self._piece(piece) for piece in PLAIN_PIECES(text.lower())])
         else:
-            found = array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+            found = self._whole(text)
         if len(self) >= CACHED_WORDS:
             self.clear()
         self[word] = found
         return found
 
+    def _whole(self, text: str) -> bytes:
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
     def _piece(self, piece: str) -> bytes:
         # Byte-level tokenizers write the bytes of non-ASCII letters as characters of their own.
         spelled = piece if piece.isascii() else ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(piece)[0][0]

@@ -263,3 +263,16 @@ def test_one_row_of_each_class_of_near_copies_stays(spark, documents, empty):
     expected = [rows[0], rows[2], rows[6], rows[7], rows[8], rows[9], rows[10]]
     assert sorted(kept, key=repr) == sorted(expected, key=repr)
     assert jaccard.drop_near_copies(spark, empty, "").count() == 0
+
+
+@pytest.mark.parametrize("name,by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+def test_ids_equal_the_library_for_every_kind_of_tokenizer(name, by_word):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        content = file.read()
+    tokenizer = Tokenizer.from_str(content)
+    tokenizer.encode_special_tokens = True
+    encoder = token_files.WordEncoder(content)
+    assert token_files.splits_words(content) == by_word
+    for text in [t or "" for _, t in ROWS] + [" Two  Words ", "It's\tHERE now"]:
+        ids = np.frombuffer(encoder.encode(text), "<u4").tolist()
+        assert ids == tokenizer.encode(text, add_special_tokens=False).ids
