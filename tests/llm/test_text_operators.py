@@ -205,6 +205,35 @@ def test_passage_whose_parts_are_common_keeps_a_partner(spark):
     assert [({r["doc_id"], r["other_id"]}, r["start_word"], r["end_word"], r["equal_words"]) for r in found] == [({1, 2}, 20, 80, 60)]
 
 
+@pytest.mark.parametrize("period", [1, 3, 70])
+def test_fewer_runs_of_a_looping_text_cover_the_same_words(period):
+    runs = np.concatenate([np.arange(500) % period, [900, 901], np.arange(130) % period]).astype(np.uint64)
+    places = np.arange(len(runs)) * 2
+    kept = passages.without_overlaps(runs, places)
+
+    def covered(chosen):
+        return {(runs[i], at) for i in chosen for at in range(places[i], places[i] + passages.MIN_WORDS)}
+
+    assert covered(kept) == covered(range(len(runs)))
+    assert len(kept) < len(runs) / 4 or period == 70
+
+
+def test_first_holders_do_not_depend_on_batches():
+    rng = np.random.default_rng(5)
+    rows = np.array(sorted(rng.integers(0, [12, 6, 9], (300, 3)).tolist()))
+    columns = {"seed": rows[:, 0], "doc": rows[:, 1], "at": rows[:, 2].astype(np.int32), "nth": rows[:, 2].astype(np.int32),
+               "near": np.full(len(rows), 2**33 + 1)}
+    table = pa.table(columns)
+    holders = {}
+    for seed, doc, at in rows.tolist():
+        holders.setdefault(seed, []).append((doc, at))
+    expected = {(seed, doc, at, *held[0]) for seed, held in holders.items() if len({d for d, _ in held}) > 1 for doc, at in held}
+    for size in (1, 7, 300):
+        found = pa.Table.from_batches(passages._held_rows(iter(table.to_batches(max_chunksize=size))))
+        assert set(zip(*(found[c].to_pylist() for c in ("seed", "doc", "at", "other", "there")), strict=True)) == expected
+        assert all(found["alike"].to_pylist())
+
+
 def test_quality_model_tells_junk_from_prose():
     good, bad = [prose(i * 30, 70) for i in range(60)], [prose(i * 30, 70).replace(" ", "*** ") for i in range(60)]
     model = quality.train(pa.array(good[:40] + bad[:40]), [1] * 40 + [0] * 40, steps=100)
