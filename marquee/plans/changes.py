@@ -100,18 +100,9 @@ def cursor_advance(spark: SparkSession, catalog_dir: str, page_size: int = PAGE_
 
 def change_page_assignment(spark: SparkSession, catalog_dir: str, page_size: int = PAGE_SIZE,
                            start_from=START_FROM) -> DataFrame:
-    """Every pending row with the page number of the cycle that will carry it.
-
-    Ranks come from a range-partitioned sequence, not a single-task window.
-    """
-    cat = read_catalog(spark, catalog_dir)
+    """Every pending row with the page number of the cycle that will carry it."""
     cursors = C.latest_cursors(read_sync_state(spark, catalog_dir), start_from)
-    rows = [C.pending(C.entity_table(cat, e), cursors[e]).select(F.lit(e).alias("entity"), "id", "updated_at")
-            for e in ENTITIES]
-    allrows = rows[0].unionByName(rows[1]).unionByName(rows[2])
-    ranked = sequence_number(allrows, ["entity"], [F.col("updated_at"), F.col("id")], "rank")
-    return ranked.select("entity", "id", "updated_at",
-                         F.ceil(F.col("rank") / F.lit(page_size)).cast("bigint").alias("page"))
+    return C.numbered_pages(read_catalog(spark, catalog_dir), cursors, page_size)
 
 
 def films_affected_by_persons(spark: SparkSession, catalog_dir: str, lo=RANGE_LO, hi=RANGE_HI) -> DataFrame:

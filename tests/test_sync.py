@@ -70,6 +70,17 @@ def test_backfill_resumes_after_a_stop(spark, odd, tmp_path):
     assert_same(store.current(), PI.RESUMABLE_BACKFILL_SQL, odd, ["index_name", "id"], ["document"])
 
 
+def test_backfill_reads_the_catalogue_a_few_times_for_many_pages(spark, odd, tmp_path, monkeypatch):
+    cat, state = read_catalog(spark, odd), read_sync_state(spark, odd)
+    store, built = IndexStore(spark, str(tmp_path / "store")), []
+    build = S.routed_documents
+    monkeypatch.setattr(S, "routed_documents", lambda *args, **kwargs: built.append(1) or build(*args, **kwargs))
+    pages = S.backfill(spark, cat, store, state, page_size=50)
+    assert pages > 10 and 2 ** (len(built) - 1) <= pages
+    assert store.cursor_log().where("entity = 'filmwork'").count() > len(built)  # one cursor a page, not a batch
+    assert_same(store.current(), PI.RESUMABLE_BACKFILL_SQL, odd, ["index_name", "id"], ["document"])
+
+
 def test_replay_after_crash_before_commit_rewrites_same_documents(spark, sf001, tmp_path):
     cat, state = read_catalog(spark, sf001), read_sync_state(spark, sf001)
     store = IndexStore(spark, str(tmp_path / "store"))
