@@ -190,3 +190,22 @@ def test_document_terms_cover_every_field_kind(spark, odd):
     raw = terms.where("field = 'title.raw'").limit(1).collect()[0]
     title = spark.read.parquet(f"{odd}/movies_filmwork.parquet").where(f"id = '{raw['id']}'").first()["title"]
     assert raw["term"] == title
+
+
+def test_document_terms_are_counted_where_the_documents_are(spark, odd):
+    from marquee.operators import documents as D
+    from marquee.operators import text as X
+    from marquee.sources.catalog import read_catalog
+
+    cat, setting = read_catalog(spark, odd), "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")  # join by shuffle, as on a large catalogue
+    try:
+        for name, build in D.DOCUMENT_BUILDERS.items():
+            if name != "genre":  # genre documents come from one table without a join
+                docs = build(cat, None)
+                shuffles = [df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+                            for df in (docs, X.field_terms(docs, name))]
+                assert shuffles[0] == shuffles[1] > 0
+    finally:
+        spark.conf.set(setting, before)
