@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import bulk as B
 from marquee.operators import sync as S
+from marquee.operators.indexing import document_digest, index_drift
 from marquee.operators.store import IndexStore
 from marquee.plans import bulk as PB
 from marquee.plans import documents as PD
@@ -189,6 +190,18 @@ def test_drift_report_only_reads_a_given_index(spark, odd, tmp_path):
     assert sorted(p for p in (tmp_path / "store").rglob("*")) == before
 
 
+def test_drift_report_shuffles_no_stored_document(spark, tmp_path):
+    # Made-up documents for the test: the stored one differs in key order and spacing only.
+    store, schema = IndexStore(spark, str(tmp_path / "store")), "index_name string, id string, document string"
+    store.upsert(spark.createDataFrame([("genre", "a", '{"x": 1, "y": [2]}'), ("genre", "b", '{"x": 1}')], schema), 1)
+    stored = store.current(document_digest())
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert "md5" in plan[plan.index("Exchange") :]
+    rebuilt = spark.createDataFrame([("genre", "a", '{"y":[2],"x":1}'), ("genre", "b", '{"x":2}')], schema)
+    drift = index_drift(stored, rebuilt.select("index_name", "id", document_digest().alias("document")))
+    assert [tuple(r) for r in drift.collect()] == [("genre", "b", "stale")]
+
+
 def test_errors_given_as_text_count_as_failures(spark):
     # A made-up response for the test.
     body = json.dumps({"items": [{"index": {"_index": "genre", "_id": "a", "status": 500, "error": "node left"}},
