@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from marquee.functions.columns import full_name
 from marquee.operators.links import credits, existing
 from marquee.schemas import CATALOG_SCHEMAS, ENTITY_TABLES, LINK_TABLES
-from marquee.session import job_folder
+from marquee.session import TABLE_OPTIONS, job_folder
 from marquee.sources.catalog import Catalog, read_catalog
 
 TOP_PERSONS = 100
@@ -163,9 +163,9 @@ def catalog_ingest_validation(spark: SparkSession, catalog_dir: str, out_dir: st
     """
     cat = read_catalog(spark, catalog_dir)
     folder = job_folder(spark, "catalog_ingest_validation", out_dir)
-    quarantine(cat).write.mode("overwrite").parquet(os.path.join(folder, "quarantine"))
+    quarantine(cat).write.options(**TABLE_OPTIONS).mode("overwrite").parquet(os.path.join(folder, "quarantine"))
     for table, df in clean_snapshot(cat).items():
-        df.write.mode("overwrite").parquet(os.path.join(folder, "clean", table))
+        df.write.options(**TABLE_OPTIONS).mode("overwrite").parquet(os.path.join(folder, "clean", table))
     return spark.read.parquet(os.path.join(folder, "quarantine"))
 
 

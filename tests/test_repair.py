@@ -9,6 +9,7 @@ from marquee.operators import repair as R
 from marquee.operators.indexing import routed_documents
 from marquee.operators.store import IndexStore
 from marquee.plans import repair as PR
+from marquee.session import materialize
 from marquee.sources.catalog import read_catalog
 from oracle import assert_same, data_dir
 
@@ -108,3 +109,8 @@ def test_replayed_batches_replace_what_they_wrote(spark, tmp_path):
     store.upsert(spark.createDataFrame([("genre", "a", "2")], ROUTED), 150)
     assert rows(store.current()) == {("genre", "a"): "2"}
     assert store._batches(149) and not store._batches(150) and not store._batches(0, 149)
+
+
+def test_written_tables_store_ids_in_little_more_than_their_digits(spark):
+    files = materialize(spark.range(20_000).select(F.expr("uuid()").alias("id"))).inputFiles()
+    assert sum(os.path.getsize(name.removeprefix("file://")) for name in files) < 28 * 20_000
