@@ -114,3 +114,15 @@ def test_replayed_batches_replace_what_they_wrote(spark, tmp_path):
 def test_written_tables_store_ids_in_little_more_than_their_digits(spark):
     files = materialize(spark.range(20_000).select(F.expr("uuid()").alias("id"))).inputFiles()
     assert sum(os.path.getsize(name.removeprefix("file://")) for name in files) < 28 * 20_000
+
+
+def test_documents_of_actions_are_built_without_joining_their_texts(spark, sf001, capsys):
+    cat = read_catalog(spark, sf001)
+    genre = cat.genre.orderBy("id").first()["id"]
+    actions = spark.createDataFrame([("genre", genre, "index"), ("person", "gone", "delete")], "index_name string, id string, action string")
+    found = R.with_documents(cat, actions)
+    found.explain()
+    assert "Join [index_name" not in capsys.readouterr().out
+    rows = {(r["index_name"], r["id"], r["action"]): r["document"] for r in found.collect()}
+    assert rows.keys() == {("genre", genre, "index"), ("person", "gone", "delete")}
+    assert genre in rows["genre", genre, "index"] and rows["person", "gone", "delete"] is None
