@@ -1,7 +1,9 @@
 """Document jobs against their reference SQL, on a regular and an odd catalogue."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from marquee.functions.columns import packed_id, unpacked_id
 from marquee.plans import documents as P
 from oracle import assert_same
 
@@ -62,3 +64,12 @@ def test_split_list_and_zip_refs(spark):
         "r5": (["a"], [("a", "x")]),
     }
     assert df.select(F.size(split_list(F.lit("a,")))).first()[0] == 2
+
+
+def test_ids_are_shuffled_as_bytes_and_come_back_as_they_were(spark):
+    uuid = "0d2a56cb-5f78-4777-9619-1000000000ff"
+    ids = [uuid, uuid.upper(), uuid + "\n", uuid.replace("-", ""), "x" * 16, "né\0", "", None]
+    packed = spark.createDataFrame([(i,) for i in ids], "id string").select("id", packed_id("id").alias("packed"))
+    rows = packed.select("id", unpacked_id("packed").alias("back"), F.octet_length("packed").alias("size")).collect()
+    assert [r["back"] for r in rows] == ids
+    assert [r["id"] for r in rows if r["size"] == 16] == [uuid]
