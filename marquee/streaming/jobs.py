@@ -140,9 +140,7 @@ def sync_handler(load_catalog: Callable[[], Catalog], store: IndexStore, compact
             films = scratch.materialize(ids["filmwork"].unionByName(C.films_of_persons(cat, ids["person"]))
                                         .unionByName(C.films_of_genres(cat, ids["genre"])).distinct(), "refresh")
             routed = routed_documents(cat, film_ids=films, person_ids=ids["person"], genre_ids=ids["genre"])
-            checked = scratch.materialize(checked_documents(routed), "checked")
-            store.write_rejects(checked.where(~F.col("valid")), epoch + 1)
-            store.upsert(checked.where(F.col("valid")), epoch + 1)
+            store.upsert_checked(checked_documents(routed), epoch + 1)
         if compact_every and (epoch + 1) % compact_every == 0:
             store.compact(through=epoch)
 

@@ -126,3 +126,12 @@ def test_documents_of_actions_are_built_without_joining_their_texts(spark, sf001
     rows = {(r["index_name"], r["id"], r["action"]): r["document"] for r in found.collect()}
     assert rows.keys() == {("genre", genre, "index"), ("person", "gone", "delete")}
     assert genre in rows["genre", genre, "index"] and rows["person", "gone", "delete"] is None
+
+
+def test_checked_documents_are_written_once_and_rejects_stay_out_of_the_index(spark, tmp_path):
+    store = IndexStore(spark, str(tmp_path / "store"))
+    checked = spark.createDataFrame([("genre", "a", "{}", None), ("genre", "b", "[", "invalid_json")], f"{ROUTED}, reason string")
+    store.upsert_checked(checked, 1)
+    assert rows(store.current()) == rows(store.batch(1)) == {("genre", "a"): "{}"}
+    rejects = spark.read.parquet(str(tmp_path / "store" / "rejects")).collect()
+    assert [(r["id"], r["reason"], r["document"]) for r in rejects] == [("b", "invalid_json", "[")]
