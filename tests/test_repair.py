@@ -135,3 +135,14 @@ def test_checked_documents_are_written_once_and_rejects_stay_out_of_the_index(sp
     assert rows(store.current()) == rows(store.batch(1)) == {("genre", "a"): "{}"}
     rejects = spark.read.parquet(str(tmp_path / "store" / "rejects")).collect()
     assert [(r["id"], r["reason"], r["document"]) for r in rejects] == [("b", "invalid_json", "[")]
+
+
+@pytest.mark.parametrize("few", [0, 10])
+def test_documents_with_one_version_are_read_without_a_shuffle(spark, tmp_path, monkeypatch, capsys, few):
+    monkeypatch.setattr("marquee.operators.store.BROADCAST_MAX_ROWS", few)
+    store = IndexStore(spark, str(tmp_path / "store"))
+    store.upsert(spark.createDataFrame([("genre", "a", "1"), ("genre", "b", "1"), ("genre", "c", "1")], ROUTED), 1)
+    store.upsert(spark.createDataFrame([("genre", "a", "2"), ("genre", "b", None), ("genre", "d", "2")], ROUTED), 2)
+    assert rows(store.current()) == {("genre", "a"): "2", ("genre", "c"): "1", ("genre", "d"): "2"}
+    store.current().explain()
+    assert ("Union" in capsys.readouterr().out) == (few > 0)
