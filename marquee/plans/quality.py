@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import full_name
-from marquee.operators.links import credits, existing
+from marquee.operators.links import broadcast_if_small, credits, existing
 from marquee.schemas import CATALOG_SCHEMAS, ENTITY_TABLES, LINK_TABLES
-from marquee.session import TABLE_OPTIONS, job_folder
+from marquee.session import TABLE_OPTIONS, ScratchTables, job_folder
 from marquee.sources.catalog import Catalog, read_catalog
 
 TOP_PERSONS = 100
@@ -114,8 +114,28 @@ def top_credited_persons(spark: SparkSession, catalog_dir: str, top: int = TOP_P
     return ranked.select("rank", "person_id", "full_name", "films")
 
 
-def quarantine(cat: Catalog) -> DataFrame:
-    """Rows breaking key or reference rules, as ``(table_name, key1, key2, reason, occurrences)``."""
+def link_pairs(cat: Catalog, table: str) -> DataFrame:
+    """Every different row of a link table with its ``occurrences`` and how many rows each of its ids names.
+
+    ``left_rows`` and ``right_rows`` are NULL for an id without a row. All rules
+    on links follow from these columns. The links are shuffled once for each key.
+    """
+    (left, left_ref), (right, right_ref) = LINK_TABLES[table]
+
+    def named(ref: str, key: str, rows: str) -> DataFrame:
+        return cat.table(ref).groupBy(F.col("id").alias(key)).agg(F.count(F.lit(1)).alias(rows))
+
+    counted = cat.table(table).join(named(left_ref, left, "left_rows"), left, "left").groupBy(left, right).agg(
+        F.count(F.lit(1)).alias("occurrences"), F.max("left_rows").alias("left_rows"))
+    return counted.join(named(right_ref, right, "right_rows"), right, "left")
+
+
+def quarantine(cat: Catalog, pairs: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Rows breaking key or reference rules, as ``(table_name, key1, key2, reason, occurrences)``.
+
+    ``pairs`` has the ``link_pairs`` of every link table, if they are stored already.
+    """
+    pairs = pairs or {table: link_pairs(cat, table) for table in LINK_TABLES}
     parts = []
     for table in ENTITY_ID_TABLES:
         counted = cat.table(table).groupBy("id").agg(F.count(F.lit(1)).alias("occurrences"))
@@ -127,31 +147,26 @@ def quarantine(cat: Catalog) -> DataFrame:
         parts.append(nulls.groupBy("id").agg(F.count(F.lit(1)).alias("occurrences")).select(
             F.lit(table).alias("table_name"), F.col("id").alias("key1"),
             F.lit(None).cast("string").alias("key2"), F.lit("null_updated_at").alias("reason"), "occurrences"))
-    for table, ((left, left_ref), (right, right_ref)) in LINK_TABLES.items():
-        pairs = cat.table(table).groupBy(left, right).agg(F.count(F.lit(1)).alias("occurrences"))
-        parts.append(pairs.where(F.col("occurrences") > 1).select(
-            F.lit(table).alias("table_name"), F.col(left).alias("key1"), F.col(right).alias("key2"),
-            F.lit("duplicate_link").alias("reason"), "occurrences"))
-        left_ids = cat.table(left_ref).select(F.col("id").alias("__l")).distinct()
-        right_ids = cat.table(right_ref).select(F.col("id").alias("__r")).distinct()
-        marked = (pairs.join(left_ids, pairs[left] == left_ids["__l"], "left")
-                  .join(right_ids, pairs[right] == right_ids["__r"], "left"))
-        parts.append(marked.where(F.col("__l").isNull() | F.col("__r").isNull()).select(
-            F.lit(table).alias("table_name"), F.col(left).alias("key1"), F.col(right).alias("key2"),
-            F.lit("dangling_reference").alias("reason"), "occurrences"))
+    for table, ((left, _), (right, _)) in LINK_TABLES.items():
+        for reason, broken in (("duplicate_link", F.col("occurrences") > 1),
+                               ("dangling_reference", F.col("left_rows").isNull() | F.col("right_rows").isNull())):
+            parts.append(pairs[table].where(broken).select(
+                F.lit(table).alias("table_name"), F.col(left).alias("key1"), F.col(right).alias("key2"),
+                F.lit(reason).alias("reason"), "occurrences"))
     return _union(parts)
 
 
-def clean_snapshot(cat: Catalog) -> dict[str, DataFrame]:
+def clean_snapshot(cat: Catalog, pairs: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """The catalogue without duplicate ids, with one copy of each link and no dangling link."""
+    pairs = pairs or {table: link_pairs(cat, table) for table in LINK_TABLES}
     out = {}
     for table in ENTITY_ID_TABLES:
         df = cat.table(table)
         dup = df.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("id")
-        out[table] = df.join(dup, "id", "left_anti").select(*CATALOG_SCHEMAS[table].fieldNames())
-    # Links are checked against the cleaned rows: one to a removed row would dangle.
-    for table, ((left, left_ref), (right, right_ref)) in LINK_TABLES.items():
-        out[table] = existing(existing(cat.table(table).distinct(), left, out[left_ref]), right, out[right_ref])
+        out[table] = df.join(broadcast_if_small(dup), "id", "left_anti").select(*CATALOG_SCHEMAS[table].fieldNames())
+    # A link to a removed row would dangle, so both ids must name exactly one row.
+    for table in LINK_TABLES:
+        out[table] = pairs[table].where("left_rows = 1 AND right_rows = 1").select(*CATALOG_SCHEMAS[table].fieldNames())
     return out
 
 
@@ -163,9 +178,11 @@ def catalog_ingest_validation(spark: SparkSession, catalog_dir: str, out_dir: st
     """
     cat = read_catalog(spark, catalog_dir)
     folder = job_folder(spark, "catalog_ingest_validation", out_dir)
-    quarantine(cat).write.options(**TABLE_OPTIONS).mode("overwrite").parquet(os.path.join(folder, "quarantine"))
-    for table, df in clean_snapshot(cat).items():
-        df.write.options(**TABLE_OPTIONS).mode("overwrite").parquet(os.path.join(folder, "clean", table))
+    with ScratchTables(spark, "ingest-validation") as scratch:
+        pairs = {table: scratch.materialize(link_pairs(cat, table), table) for table in LINK_TABLES}
+        quarantine(cat, pairs).write.options(**TABLE_OPTIONS).mode("overwrite").parquet(os.path.join(folder, "quarantine"))
+        for table, df in clean_snapshot(cat, pairs).items():
+            df.write.options(**TABLE_OPTIONS).mode("overwrite").parquet(os.path.join(folder, "clean", table))
     return spark.read.parquet(os.path.join(folder, "quarantine"))
 
 

@@ -49,3 +49,14 @@ def test_links_to_removed_rows_go_too(spark, sf001):
     film = cat.film_actors.join(cat.film, cat.film.id == cat.film_actors.filmwork_id, "left_semi").first()["filmwork_id"]
     repeated = replace(cat, film=cat.film.unionByName(cat.film.where(F.col("id") == film)))
     assert P.clean_snapshot(repeated)["movies_filmwork_actors"].where(F.col("filmwork_id") == film).count() == 0
+
+
+def test_link_rows_are_judged_by_the_rows_that_both_ids_name(spark, sf001):
+    cat = read_catalog(spark, sf001)
+    persons = spark.createDataFrame([("p",), ("twice",), ("twice",)], "id string")
+    films = spark.createDataFrame([("f",)], "id string")
+    links = spark.createDataFrame([("f", "p"), ("f", "p"), ("f", "twice"), ("gone", "p"), ("f", "gone")],
+                                  "filmwork_id string, person_id string")
+    pairs = P.link_pairs(replace(cat, film=films, person=persons, film_actors=links), "movies_filmwork_actors")
+    found = {(r["filmwork_id"], r["person_id"]): (r["occurrences"], r["left_rows"], r["right_rows"]) for r in pairs.collect()}
+    assert found == {("f", "p"): (2, 1, 1), ("f", "twice"): (1, 1, 2), ("gone", "p"): (1, None, 1), ("f", "gone"): (1, 1, None)}
