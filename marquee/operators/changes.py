@@ -15,8 +15,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.columns import after_cursor, from_micros, in_range, utc
-from marquee.operators.links import credits, existing, links_of
+from marquee.functions.columns import after_cursor, from_micros, in_range, packed_id, utc
+from marquee.operators.links import credits, existing, likely_with_keys, links_of
 from marquee.operators.ordering import sequence_number
 from marquee.schemas import ENTITIES
 from marquee.sources.catalog import Catalog
@@ -159,24 +159,24 @@ def refresh_set(cat: Catalog, pages: dict[str, DataFrame]) -> DataFrame:
 def fanout(cat: Catalog, lo, hi=None) -> DataFrame:
     """``(entity, id, films)``: distinct existing films per changed person or genre.
 
-    Links are deduplicated and semi-joined to existing films before they are
-    counted, so a person on many films is counted in parallel pieces.
+    Links are shuffled by film, which spreads those of a person on very many
+    films, and are counted in each task before they meet the changed rows.
+    Most links of unchanged rows are dropped before that.
     """
-    persons = changed_ids(cat.person, lo, hi)
-    genres = changed_ids(cat.genre, lo, hi)
-    person_films = existing(
-        existing(credits(cat), "person_id", persons).select(F.col("person_id").alias("ref"), "filmwork_id").distinct(),
-        "filmwork_id", cat.film)
-    genre_films = existing(
-        existing(cat.film_genres, "genre_id", genres).select(F.col("genre_id").alias("ref"), "filmwork_id").distinct(),
-        "filmwork_id", cat.film)
+    persons, genres = changed_ids(cat.person, lo, hi), changed_ids(cat.genre, lo, hi)
+
+    def film_links(links: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+        likely = likely_with_keys(links, ids.withColumnRenamed("id", key))
+        packed = likely.select(packed_id(key).alias("ref"), packed_id("filmwork_id").alias("film"))
+        return existing(packed, "film", cat.film.select(packed_id("id").alias("id"))).distinct()
 
     def count(ids: DataFrame, links: DataFrame, entity: str) -> DataFrame:
         n = links.groupBy("ref").agg(F.count(F.lit(1)).alias("films"))
-        return (ids.join(n, ids["id"] == n["ref"], "left")
+        return (ids.join(n, packed_id(ids["id"]) == n["ref"], "left")
                 .select(F.lit(entity).alias("entity"), ids["id"], F.coalesce("films", F.lit(0)).cast("bigint").alias("films")))
 
-    return count(persons, person_films, "person").unionByName(count(genres, genre_films, "genre"))
+    return count(persons, film_links(credits(cat), "person_id", persons), "person").unionByName(
+        count(genres, film_links(cat.film_genres, "genre_id", genres), "genre"))
 
 
 def dedup_feed(feed: DataFrame) -> DataFrame:

@@ -23,6 +23,20 @@ def test_no_cartesian_product_or_python(spark, sf001, job):
     assert "EvalPython" not in text
 
 
+@pytest.fixture
+def large_tables(spark):
+    """Plans as for tables that are too large to be sent to every task."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_fanout_never_gathers_the_links_of_one_person(spark, sf001, large_tables):
+    text = plan(PC.fanout_per_change(spark, sf001))
+    assert "hashpartitioning(film" in text and "hashpartitioning(person_id" not in text
+
+
 def test_document_scans_read_only_needed_columns(spark, sf001):
     text = plan(PD.film_documents(spark, sf001))
     assert "ReadSchema: struct<id:string,title:string,description:string,rating:double,type:string>" in text
