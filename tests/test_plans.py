@@ -3,6 +3,7 @@ products, and the document builders stay free of Python UDFs."""
 
 import pytest
 
+from marquee.operators.links import rows_with_keys
 from marquee.plans import changes as PC
 from marquee.plans import documents as PD
 from marquee.plans import quality as PQ
@@ -37,6 +38,15 @@ def test_fanout_never_gathers_the_links_of_one_person(spark, sf001, large_tables
     assert "hashpartitioning(film" in text and "hashpartitioning(person_id" not in text
 
 
+def test_wide_rows_without_a_wanted_key_are_dropped_before_the_shuffle(spark, large_tables):
+    rows = spark.createDataFrame([("a", "1", "x"), ("a", "2", "y"), ("b", "1", "z"), (None, "1", "n")], "name string, id string, text string")
+    found = rows_with_keys(rows, spark.createDataFrame([("a", "2"), ("b", "1"), ("b", "1"), (None, "1")], "name string, id string"))
+    assert sorted(r["text"] for r in found.collect()) == ["y", "z"]
+    lines = plan(found).split("\n")
+    joins = [i for i, line in enumerate(lines) if "BroadcastHashJoin" in line and "LeftSemi" in line]
+    assert joins and any("Exchange hashpartitioning(name" in line for line in lines[: joins[0]])
+
+
 def test_document_scans_read_only_needed_columns(spark, sf001):
     text = plan(PD.film_documents(spark, sf001))
     assert "ReadSchema: struct<id:string,title:string,description:string,rating:double,type:string>" in text
