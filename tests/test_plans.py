@@ -38,6 +38,12 @@ def test_fanout_never_gathers_the_links_of_one_person(spark, sf001, large_tables
     assert "hashpartitioning(film" in text and "hashpartitioning(person_id" not in text
 
 
+def test_links_are_shuffled_before_they_become_lists(spark, sf001, large_tables):
+    for job, key in ((PD.film_documents, "film_key"), (PD.person_documents, "person_key")):
+        shuffles = [line for line in plan(job(spark, sf001)).split("\n") if f"Exchange hashpartitioning({key}" in line]
+        assert len(shuffles) == 1 and "REPARTITION_BY_COL" in shuffles[0]
+
+
 def test_wide_rows_without_a_wanted_key_are_dropped_before_the_shuffle(spark, large_tables):
     rows = spark.createDataFrame([("a", "1", "x"), ("a", "2", "y"), ("b", "1", "z"), (None, "1", "n")], "name string, id string, text string")
     found = rows_with_keys(rows, spark.createDataFrame([("a", "2"), ("b", "1"), ("b", "1"), (None, "1")], "name string, id string"))
